@@ -30,6 +30,12 @@ def equal_width_histogram(df: DataFrame, keys: Sequence[str], value: str, bins:
     bin 0 when min = max.  With ``density`` adds rows / (n * width), null for
     width 0.
     """
+    if not keys:
+        # One global group: a constant key keeps the join an equi-join
+        # against the single statistics row.
+        keyed = df.withColumn("__all", F.lit(0))
+        out = equal_width_histogram(keyed, ["__all"], value, bins, count_name, density)
+        return out.drop("__all")
     keys = list(keys)
     data = df.select(*keys, F.col(value).cast("double").alias("__x")).where(_finite("__x"))
     stats = data.groupBy(*keys).agg(F.min("__x").alias("__min"), F.max("__x").alias("__max"),
@@ -91,32 +97,25 @@ def describe(df: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r of every ordered pair over rows where both are finite.
 
-    One aggregate computes all pair moments in a single scan; a constant
-    variable gives null, the diagonal is 1 unless constant.
+    One aggregate computes all pair correlations in a single scan.  ``corr``
+    is NaN when a variable is constant over the pair's rows; that becomes
+    null, and the diagonal is 1 unless constant.
     """
     cols = list(columns)
     clean = df.select(*[F.when(_finite(c), F.col(c).cast("double")).alias(c) for c in cols])
-    aggs = []
-    pairs = []
+    aggs, pairs = [], []
     for i, x in enumerate(cols):
         for j, y in enumerate(cols):
             if j < i:
                 continue
             both = F.col(x).isNotNull() & F.col(y).isNotNull()
-            xs = F.when(both, F.col(x))
-            ys = F.when(both, F.col(y))
-            name = f"__r_{i}_{j}"
-            aggs.append(F.corr(xs, ys).alias(name))
-            aggs.append(F.count(F.when(both, 1)).alias(name + "_n"))
-            aggs.append(F.stddev_pop(xs).alias(name + "_sx"))
-            aggs.append(F.stddev_pop(ys).alias(name + "_sy"))
+            aggs.append(F.corr(F.when(both, F.col(x)), F.when(both, F.col(y))).alias(f"__r_{i}_{j}"))
             pairs.append((i, j))
     moments = clean.agg(*aggs)
     rows = []
     for (i, j) in pairs:
-        name = f"__r_{i}_{j}"
-        r = F.when((F.col(name + "_sx") > 0) & (F.col(name + "_sy") > 0),
-                   F.when(F.lit(i == j), F.lit(1.0)).otherwise(F.col(name)))
+        c = F.col(f"__r_{i}_{j}")
+        r = F.when(c.isNotNull() & ~F.isnan(c), F.lit(1.0) if i == j else c)
         rows.append(F.struct(F.lit(cols[i]).alias("x"), F.lit(cols[j]).alias("y"), r.alias("r")))
         if i != j:
             rows.append(F.struct(F.lit(cols[j]).alias("x"), F.lit(cols[i]).alias("y"), r.alias("r")))

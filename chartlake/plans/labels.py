@@ -17,7 +17,7 @@ from chartlake.operators.dedup import first_appearance
 from chartlake.operators.quantiles import exact_quantiles, long_format
 from chartlake.schema import (BASE_COUNTRY, BASE_VIEWS, SNAPSHOT_COLUMNS,
                               TRAINING_EXCLUDED_COUNTRY)
-from chartlake.session import new_output_dir
+from chartlake.session import materialize, new_output_dir
 
 _MEDIAN_SOURCES = {
     "median_views": "video_view_count",
@@ -81,10 +81,15 @@ def with_labels(rows: DataFrame, thresholds: DataFrame,
                  .drop("__th_country", "view_threshold", "like_threshold", "comment_threshold")
 
 
+def stored_thresholds(rows: DataFrame, exact: bool = True) -> DataFrame:
+    """Thresholds from ``rows``, stored once (one row per country) so that
+    every plan labelling rows reads them instead of recomputing medians."""
+    return materialize(country_thresholds(country_medians(rows, exact=exact)), "thresholds")
+
+
 def label_all_rows(snapshots: DataFrame, exact: bool = True) -> DataFrame:
     """Every snapshot row with its label; thresholds from all rows."""
-    th = country_thresholds(country_medians(snapshots, exact=exact))
-    return with_labels(snapshots, th)
+    return with_labels(snapshots, stored_thresholds(snapshots, exact))
 
 
 def will_trend_label(snapshots: DataFrame) -> DataFrame:
@@ -142,17 +147,21 @@ def label_job(spark: SparkSession, snapshots: DataFrame, path: str | None = None
             .agg(F.max("will_trend").cast("int").alias("will_trend")))
 
 
-def training_rows(snapshots: DataFrame) -> DataFrame:
-    """First appearance per video among rows outside the excluded country."""
+def training_rows(snapshots: DataFrame, store: bool = True) -> DataFrame:
+    """First appearance per video among rows outside the excluded country.
+
+    Stored once (``store``) because labels, clip bounds and features all
+    read these rows.
+    """
     kept = snapshots.where(F.col("video_trending_country") != TRAINING_EXCLUDED_COUNTRY)
-    return first_appearance(kept)
+    rows = first_appearance(kept)
+    return materialize(rows, "training_rows") if store else rows
 
 
 def labelled_training_rows(snapshots: DataFrame, exact: bool = True) -> DataFrame:
     """Training rows with labels from thresholds computed on those rows only."""
     rows = training_rows(snapshots)
-    th = country_thresholds(country_medians(rows, exact=exact))
-    return with_labels(rows, th)
+    return with_labels(rows, stored_thresholds(rows, exact))
 
 
 def training_labels(snapshots: DataFrame) -> DataFrame:

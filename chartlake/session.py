@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC instants, ANSI arithmetic, adaptive
 #: execution with skew-join splitting and partition coalescing.
@@ -27,15 +27,25 @@ SESSION_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "chartlake", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with :data:`SESSION_CONF` applied."""
+                  app_name: str = "chartlake", extra: dict | None = None,
+                  driver_memory: str = "8g", local_work_dir: bool = True) -> SparkSession:
+    """Create (or reuse) a local session with :data:`SESSION_CONF` applied.
+
+    With ``local_work_dir`` a fresh local folder becomes the shared work
+    folder when the session names none (local runs only; a cluster names its
+    own shared folder in ``spark.checkpoint.dir``).
+    """
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.ui.enabled", "false"))
+               .config("spark.driver.memory", driver_memory)
+               .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     for key, value in {**SESSION_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_conf(spark)
+    if local_work_dir:
+        ensure_work_dir(spark, create=True)
     return spark
 
 
@@ -80,6 +90,19 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table in the shared work folder and read it back.
+
+    Cuts the lineage where a result is reused by several later plans: it is
+    computed once, survives the loss of executors, and its stored size lets
+    adaptive execution choose joins from real statistics.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for APIs that need a plain local path."""
     if path.startswith("file:"):
