@@ -311,3 +311,70 @@ def corr_matrix(spark: SparkSession, base: str) -> DataFrame:
 def scaler_stats(spark: SparkSession, base: str) -> DataFrame:
     """Standardization statistics."""
     return FE.scaler_stats(_frame(spark, base))
+
+
+# ------------------------------------------------------------ ingest
+
+def _videos(spark: SparkSession, base: str) -> DataFrame:
+    from chartlake.sources.landing import read_video_items
+    return read_video_items(spark, S.table_path(base, "video_payloads"))
+
+
+def _channels(spark: SparkSession, base: str) -> DataFrame:
+    from chartlake.sources.landing import read_channel_items
+    return read_channel_items(spark, S.table_path(base, "channel_payloads"))
+
+
+def ingest_flatten(spark: SparkSession, base: str) -> DataFrame:
+    """Each landed video item flattened with its run's channel item."""
+    from chartlake.plans import ingest as I
+    return I.ingest_flatten(_videos(spark, base), _channels(spark, base))
+
+
+def duration_seconds(spark: SparkSession, base: str) -> DataFrame:
+    """Seconds of each landed ISO-8601 duration."""
+    from chartlake.plans import ingest as I
+    return I.duration_seconds(_videos(spark, base))
+
+
+def channel_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Latest item of every channel with parsed counts."""
+    from chartlake.plans import ingest as I
+    return I.channel_lookup(_channels(spark, base))
+
+
+def channel_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Subscriber and view change per channel over the landing period."""
+    from chartlake.plans import ingest as I
+    return I.channel_growth(_channels(spark, base))
+
+
+def late_landing_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Late landings per run date and country."""
+    from chartlake.plans import ingest as I
+    return I.late_landing_counts(_videos(spark, base))
+
+
+def payload_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Landed items set aside with their reasons (written to a quarantine folder)."""
+    from chartlake.plans import ingest as I
+    reasons, _accepted = I.payload_quarantine(spark, _videos(spark, base))
+    return reasons
+
+
+def payload_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Whole ingest job: history plus new natural keys from the landings."""
+    from chartlake.plans import ingest as I
+    return I.payload_ingest(spark, _snap(spark, base), _videos(spark, base), _channels(spark, base))
+
+
+def snapshot_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """History merged with the landings, one row per natural key."""
+    from chartlake.plans import ingest as I
+    return I.snapshot_upsert(spark, _snap(spark, base), _videos(spark, base), _channels(spark, base))
+
+
+def csv_union_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Typed snapshot rows of the CSV export shards."""
+    from chartlake.sources.csv_exports import csv_union_scan as scan
+    return scan(S.read_table(spark, base, "csv_exports"))
