@@ -378,3 +378,204 @@ def csv_union_scan(spark: SparkSession, base: str) -> DataFrame:
     """Typed snapshot rows of the CSV export shards."""
     from chartlake.sources.csv_exports import csv_union_scan as scan
     return scan(S.read_table(spark, base, "csv_exports"))
+
+
+# ------------------------------------------------------------ learning
+
+#: Upper bound on indicator levels read to build one-hot columns.
+MAX_LEVELS = 10_000
+
+_TRAINED: dict[tuple[int, str], tuple[str, object]] = {}
+
+
+def _frame_parts(spark: SparkSession, base: str) -> DataFrame:
+    from chartlake.plans import models as M
+    return M.with_split(_frame(spark, base))
+
+
+def stratified_split(spark: SparkSession, base: str) -> DataFrame:
+    """Training/test part of each feature-frame row."""
+    return _frame_parts(spark, base).select("video_id", "will_trend", "part")
+
+
+def _train_part(spark: SparkSession, base: str) -> DataFrame:
+    from pyspark.sql import functions as F
+    return _frame_parts(spark, base).where(F.col("part") == "train").drop("part")
+
+
+def calibration_split(spark: SparkSession, base: str) -> DataFrame:
+    """Fit/calibration part of each training-part row."""
+    from chartlake.plans import models as M
+    return M.with_calibration_split(_train_part(spark, base)).select("video_id", "will_trend", "part")
+
+
+def class_weights(spark: SparkSession, base: str) -> DataFrame:
+    """Balanced class weights of the training part."""
+    from chartlake.plans import models as M
+    return M.class_weights(_train_part(spark, base))
+
+
+def roc_auc(spark: SparkSession, base: str, score: str = "log_subscriber_count") -> DataFrame:
+    """AUC of a numeric feature against the training label."""
+    from chartlake.plans import models as M
+    return M.roc_auc(_frame(spark, base), score)
+
+
+def text_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Hashed, normalized text vector of each feature-frame row."""
+    from chartlake.plans import models as M
+    return M.text_vectors(_frame(spark, base))
+
+
+def _split_model_inputs(spark: SparkSession, base: str):
+    from pyspark.sql import functions as F
+    from chartlake.plans import models as M
+    data = M.with_model_inputs(_frame_parts(spark, base))
+    return (data.where(F.col("part") == "train").drop("part"),
+            data.where(F.col("part") == "test").drop("part"))
+
+
+def text_model(spark: SparkSession, base: str) -> DataFrame:
+    """Text scores of the test part from the text model fit on the training part."""
+    from chartlake.plans import models as M
+    train, test = _split_model_inputs(spark, base)
+    return M.score_text(test, M.fit_text_model(train)).select("video_id", "will_trend", "text_score")
+
+
+def channel_model(spark: SparkSession, base: str) -> DataFrame:
+    """Calibrated-forest scores of the test part."""
+    from chartlake.plans import models as M
+    train, test = _split_model_inputs(spark, base)
+    return M.score_numeric(test, M.fit_calibrated_forest(train)).select("video_id", "will_trend", "numeric_score")
+
+
+def platt_calibration(spark: SparkSession, base: str, score: str = "log_subscriber_count") -> DataFrame:
+    """Sigmoid calibration of a feature over the calibration part."""
+    from pyspark.sql import functions as F
+    from chartlake.plans import models as M
+    cal = M.with_calibration_split(_train_part(spark, base)).where(F.col("part") == "calibration") \
+        .where(F.col(score).isNotNull())
+    a, b = M.fit_platt(cal, score)
+    rows = cal.count()
+    return spark.createDataFrame([(a, b, rows)], "a double, b double, rows bigint")
+
+
+def signals_model(spark: SparkSession, base: str) -> DataFrame:
+    """Coefficients of the standardized-signals logistic model."""
+    from chartlake.plans import models as M
+    train, _test = _split_model_inputs(spark, base)
+    stats = M.signal_stats(train)
+    model = M.fit_signals_model(train, stats)
+    return spark.createDataFrame(M.signal_coefficients(model), "name string, value double")
+
+
+def _trained(spark: SparkSession, base: str):
+    """Train (once per session and tables) and save the bundle; returns
+    (bundle path, training result)."""
+    from chartlake.plans import models as M
+    from chartlake.session import new_output_dir
+    key = (id(spark), base)
+    if key not in _TRAINED:
+        clip = FE.clip_values(FE.with_ratios(L.training_rows(_snap(spark, base)))).first()
+        frame = _frame(spark, base)
+        result = M.train_stacked(frame, (float(clip["q_vpv"]), float(clip["q_spv"])))
+        path = new_output_dir(spark, "bundle")
+        M.save_bundle(spark, result.bundle, path)
+        _TRAINED[key] = (path, result)
+    return _TRAINED[key]
+
+
+def stack_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Out-of-fold base scores of training rows and base scores of test rows."""
+    _path, result = _trained(spark, base)
+    return result.stack.select("video_id", "part", "text_score", "numeric_score", "psychology_score")
+
+
+def stacked_model(spark: SparkSession, base: str) -> DataFrame:
+    """Final probability of each test row from the meta model."""
+    _path, result = _trained(spark, base)
+    return result.test_scores.select("video_id", "will_trend", "final_probability")
+
+
+def training_job(spark: SparkSession, base: str) -> DataFrame:
+    """Whole training job: row counts and test AUC; the bundle is saved."""
+    from pyspark.sql import functions as F
+    from chartlake.plans import models as M
+    _path, result = _trained(spark, base)
+    auc = M.roc_auc(result.test_scores, "final_probability").select("auc").first()["auc"]
+    return spark.createDataFrame([(result.train_rows, result.test_rows, auc)],
+                                 "train_rows bigint, test_rows bigint, test_auc double") \
+        .select("train_rows", "test_rows", F.col("test_auc"))
+
+
+def _requests(spark: SparkSession, base: str) -> DataFrame:
+    return S.read_scoring_requests(spark, base)
+
+
+def score_features(spark: SparkSession, base: str) -> DataFrame:
+    """Serving feature row of each scoring request."""
+    from chartlake.plans import scoring as SC
+    return SC.score_features(_requests(spark, base), FE.lexicon_words(_lex(spark, base)))
+
+
+def confidence_bucket(spark: SparkSession, base: str) -> DataFrame:
+    """Confidence band and percent text of stand-in probabilities."""
+    from chartlake.plans import scoring as SC
+    return SC.confidence_report(_requests(spark, base), FE.lexicon_words(_lex(spark, base)))
+
+
+def one_hot(spark: SparkSession, base: str) -> DataFrame:
+    """Indicator columns of category and country for each request."""
+    from pyspark.sql import functions as F
+    from chartlake.plans import scoring as SC
+    rows = L.training_rows(_snap(spark, base))
+    levels = (rows.select(F.lit("cat").alias("f"), F.col("video_category_id").alias("v"))
+              .unionByName(rows.select(F.lit("country").alias("f"), F.col("video_trending_country").alias("v")))
+              .where(F.col("v").isNotNull()).distinct().limit(MAX_LEVELS + 1).collect())
+    if len(levels) > MAX_LEVELS:
+        raise ValueError(f"more than {MAX_LEVELS} indicator levels")
+    cats = sorted(r["v"] for r in levels if r["f"] == "cat")
+    countries = sorted(r["v"] for r in levels if r["f"] == "country")
+    return SC.one_hot(_requests(spark, base), cats, countries)
+
+
+def score_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Whole scoring job: load the saved bundle, score every request, write
+    the scores keyed by request id and return them."""
+    from chartlake.plans import models as M
+    from chartlake.plans import scoring as SC
+    from chartlake.session import new_output_dir
+    path, _result = _trained(spark, base)
+    bundle = M.load_bundle(spark, path)
+    scores = SC.score_requests(_requests(spark, base), FE.lexicon_words(_lex(spark, base)), bundle)
+    out = new_output_dir(spark, "scores")
+    scores.write.mode("error").parquet(out)
+    return spark.read.parquet(out)
+
+
+def model_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """Final probabilities of the requests from the in-memory and the
+    reloaded bundle, side by side."""
+    from chartlake.plans import models as M
+    from chartlake.plans import scoring as SC
+    path, result = _trained(spark, base)
+    words = FE.lexicon_words(_lex(spark, base))
+    req = _requests(spark, base)
+    mem = M.score_all(SC.model_inputs(req, words, result.bundle), result.bundle) \
+        .select("request_id", "final_probability").withColumnRenamed("final_probability", "in_memory")
+    loaded = M.load_bundle(spark, path)
+    again = M.score_all(SC.model_inputs(req, words, loaded), loaded) \
+        .select("request_id", "final_probability").withColumnRenamed("final_probability", "reloaded")
+    return mem.join(again, "request_id").orderBy("request_id")
+
+
+def clean_text_serving(spark: SparkSession, base: str) -> DataFrame:
+    """Serving text cleaning of every scoring request."""
+    from chartlake.functions import text as X
+    req = _requests(spark, base)
+    return req.select(
+        "request_id",
+        X.clean_serving("video_title").alias("video_title"),
+        X.clean_serving("video_description").alias("video_description"),
+        X.clean_serving(X.tags_as_words("video_tags")).alias("video_tags"),
+        X.clean_serving("channel_title").alias("channel_title"))
