@@ -97,9 +97,9 @@ def describe(df: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r of every ordered pair over rows where both are finite.
 
-    One aggregate computes all pair correlations in a single scan.  ``corr``
-    is NaN when a variable is constant over the pair's rows; that becomes
-    null, and the diagonal is 1 unless constant.
+    One aggregate computes every pair's population covariance and standard
+    deviations in a single scan; r = cov / (sx * sy), null when a variable is
+    constant over the pair's rows; the diagonal is 1 unless constant.
     """
     cols = list(columns)
     clean = df.select(*[F.when(_finite(c), F.col(c).cast("double")).alias(c) for c in cols])
@@ -109,13 +109,15 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             if j < i:
                 continue
             both = F.col(x).isNotNull() & F.col(y).isNotNull()
-            aggs.append(F.corr(F.when(both, F.col(x)), F.when(both, F.col(y))).alias(f"__r_{i}_{j}"))
+            xs, ys = F.when(both, F.col(x)), F.when(both, F.col(y))
+            aggs += [F.covar_pop(xs, ys).alias(f"__c_{i}_{j}"), F.stddev_pop(xs).alias(f"__sx_{i}_{j}"),
+                     F.stddev_pop(ys).alias(f"__sy_{i}_{j}")]
             pairs.append((i, j))
     moments = clean.agg(*aggs)
     rows = []
     for (i, j) in pairs:
-        c = F.col(f"__r_{i}_{j}")
-        r = F.when(c.isNotNull() & ~F.isnan(c), F.lit(1.0) if i == j else c)
+        sx, sy, cov = F.col(f"__sx_{i}_{j}"), F.col(f"__sy_{i}_{j}"), F.col(f"__c_{i}_{j}")
+        r = F.when((sx > 0) & (sy > 0), F.lit(1.0) if i == j else cov / (sx * sy))
         rows.append(F.struct(F.lit(cols[i]).alias("x"), F.lit(cols[j]).alias("y"), r.alias("r")))
         if i != j:
             rows.append(F.struct(F.lit(cols[j]).alias("x"), F.lit(cols[i]).alias("y"), r.alias("r")))

@@ -16,6 +16,10 @@ task.  This operator is exact and bounded instead:
 
 If the bracket ever failed to hold the needed ranks the query raises instead of
 returning a wrong value.
+
+When every group is proven small (one count aggregate first), Spark's exact
+``percentile`` is used instead: its per-group buffer is then bounded by the
+checked size, and it needs one aggregation instead of several stages.
 """
 
 from __future__ import annotations
@@ -26,25 +30,52 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Largest group (non-null values) whose exact quantiles may be computed in
+#: one aggregation buffer.
+BUFFER_LIMIT = 100_000
+
+
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    accuracy: int = 10_000) -> DataFrame:
+                    accuracy: int = 10_000, buffer_limit: int = BUFFER_LIMIT) -> DataFrame:
     """Per group of ``keys`` and each ``p`` in ``probs``: the exact quantile of
     the non-null, non-NaN ``value`` (linear interpolation).
 
     Returns columns ``keys..., prob (double), quantile (double), n (bigint)``.
-    Groups without values are absent.
+    A group whose values are all null gets a null quantile and ``n = 0``.
     """
     keys = list(keys)
     probs = [float(p) for p in probs]
+    v = F.col(value).cast("double")
+    rows = df.select(*keys, F.when(~F.isnan(v), v).alias("__v"))
+    largest = rows.groupBy(*keys).agg(F.count("__v").alias("__n")).agg(F.max("__n")).first()[0]
+    if (largest or 0) <= buffer_limit:
+        return _buffered_quantiles(rows, keys, probs)
+    return _bracketed_quantiles(rows, keys, probs, accuracy)
+
+
+def _buffered_quantiles(rows: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:
+    """Exact quantiles of groups proven small, with ``percentile``."""
+    agg = rows.groupBy(*keys).agg(F.count("__v").alias("n"),
+                                  F.percentile("__v", F.array(*[F.lit(p) for p in probs])).alias("__q"))
+    none = F.array(*[F.lit(None).cast("double") for _ in probs])
+    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("prob"),
+                         F.coalesce(F.col("__q"), none).alias("quantile"))
+    return agg.select(*keys, "n", F.explode(pairs).alias("__p")).select(
+        *keys, F.col("__p.prob").alias("prob"),
+        F.when(F.col("n") > 0, F.col("__p.quantile")).alias("quantile"), "n")
+
+
+def _bracketed_quantiles(rows: DataFrame, keys: list[str], probs: list[float],
+                         accuracy: int) -> DataFrame:
+    """Exact quantiles through a sketch bracket (any group size)."""
     eps = 1.0 / accuracy
     margin = 4.0 * eps
-    v = F.col(value).cast("double")
-    data = df.select(*keys, v.alias("__v")).where(F.col("__v").isNotNull() & ~F.isnan("__v"))
+    data = rows.where(F.col("__v").isNotNull())
 
     lo_probs = [max(0.0, p - margin) for p in probs]
     hi_probs = [min(1.0, p + margin) for p in probs]
-    sketch = data.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__n"),
+    sketch = rows.groupBy(*keys).agg(
+        F.count("__v").alias("__n"),
         F.min("__v").alias("__min"),
         F.max("__v").alias("__max"),
         F.percentile_approx("__v", lo_probs + hi_probs, accuracy).alias("__b"),
@@ -72,32 +103,35 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
      .withColumn("__r0", F.floor("__h").cast("bigint")) \
      .withColumn("__r1", F.least(F.col("__r0") + 1, F.col("__n") - 1))
 
-    joined = data.join(targets.select(*keys, "prob", "__lo", "__hi"), keys, "inner")
+    meta = ["__n", "__h", "__r0", "__r1"]
+    joined = data.join(targets.select(*keys, "prob", "__lo", "__hi", *meta), keys, "inner")
     side = (F.when(F.col("__v") < F.col("__lo"), F.lit(-1))
             .when(F.col("__v") > F.col("__hi"), F.lit(1)).otherwise(F.lit(0)))
     freq = joined.groupBy(
-        *keys, "prob", side.alias("__side"),
+        *keys, "prob", *meta, side.alias("__side"),
         F.when(side == 0, F.col("__v")).alias("__bv"),
-    ).agg(F.count(F.lit(1)).alias("__c"))
-
-    below = freq.where(F.col("__side") == -1).groupBy(*keys, "prob").agg(F.sum("__c").alias("__below"))
-    inside = freq.where(F.col("__side") == 0)
-    w = Window.partitionBy(*keys, "prob").orderBy("__bv").rowsBetween(Window.unboundedPreceding, 0)
-    inside = inside.withColumn("__cum", F.sum("__c").over(w))
-
-    t = targets.join(below, [*keys, "prob"], "left").fillna(0, subset=["__below"])
-    cand = t.join(inside.select(*keys, "prob", "__bv", "__cum"), [*keys, "prob"], "left")
-    pos = F.col("__below") + F.col("__cum")
-    picked = cand.groupBy(*keys, "prob", "__n", "__h", "__r0", "__r1", "__below").agg(
-        F.min(F.when(pos >= F.col("__r0") + 1, F.col("__bv"))).alias("__v0"),
-        F.min(F.when(pos >= F.col("__r1") + 1, F.col("__bv"))).alias("__v1"),
-        F.max("__cum").alias("__inside"),
+    ).agg(F.count(F.lit(1)).alias("__c")).where(F.col("__side") <= 0)
+
+    # Running count: the rows below the bracket first, then each distinct
+    # value inside it in ascending order.
+    w = Window.partitionBy(*keys, "prob").orderBy("__side", "__bv") \
+              .rowsBetween(Window.unboundedPreceding, 0)
+    freq = freq.withColumn("__cum", F.sum("__c").over(w))
+    inside = F.col("__side") == 0
+    picked = freq.groupBy(*keys, "prob", *meta).agg(
+        F.min(F.when(inside & (F.col("__cum") >= F.col("__r0") + 1), F.col("__bv"))).alias("__v0"),
+        F.min(F.when(inside & (F.col("__cum") >= F.col("__r1") + 1), F.col("__bv"))).alias("__v1"),
+        F.coalesce(F.sum(F.when(~inside, F.col("__c"))), F.lit(0)).alias("__below"),
     )
+    # Groups with no values are carried through from the targets.
+    picked = targets.select(*keys, "prob", *meta).join(picked, [*keys, "prob", *meta], "left") \
+                    .fillna(0, subset=["__below"])
     ok = (F.col("__below") <= F.col("__r0")) & (F.col("__v0").isNotNull()) & (F.col("__v1").isNotNull())
     result = F.col("__v0") + (F.col("__h") - F.col("__r0")) * (F.col("__v1") - F.col("__v0"))
     return picked.select(
         *keys, "prob",
-        F.when(ok, result).otherwise(F.raise_error(F.lit("quantile bracket missed its rank"))
+        F.when(F.col("__n") == 0, F.lit(None).cast("double"))
+         .when(ok, result).otherwise(F.raise_error(F.lit("quantile bracket missed its rank"))
                                      .cast("double")).alias("quantile"),
         F.col("__n").alias("n"),
     )

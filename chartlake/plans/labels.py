@@ -36,7 +36,6 @@ def country_medians(rows: DataFrame, country_col: str = "video_trending_country"
     """
     data = rows.select(F.col(country_col).alias("country"), *_MEDIAN_SOURCES.values()) \
                .where(F.col("country").isNotNull())
-    countries = data.select("country").distinct()
     if exact:
         long = long_format(data, ["country"], list(_MEDIAN_SOURCES.values()))
         q = exact_quantiles(long, ["country", "series"], "value", [0.5], accuracy)
@@ -47,7 +46,7 @@ def country_medians(rows: DataFrame, country_col: str = "video_trending_country"
         wide = data.groupBy("country").agg(*[
             F.percentile_approx(F.col(src).cast("double"), 0.5, accuracy).alias(name)
             for name, src in _MEDIAN_SOURCES.items()])
-    return countries.join(wide, "country", "left").select("country", *_MEDIAN_SOURCES)
+    return wide.select("country", *_MEDIAN_SOURCES)
 
 
 def country_thresholds(medians: DataFrame, base_country: str = BASE_COUNTRY,
@@ -84,7 +83,8 @@ def with_labels(rows: DataFrame, thresholds: DataFrame,
 def stored_thresholds(rows: DataFrame, exact: bool = True) -> DataFrame:
     """Thresholds from ``rows``, stored once (one row per country) so that
     every plan labelling rows reads them instead of recomputing medians."""
-    return materialize(country_thresholds(country_medians(rows, exact=exact)), "thresholds")
+    medians = materialize(country_medians(rows, exact=exact), "medians")
+    return materialize(country_thresholds(medians), "thresholds")
 
 
 def label_all_rows(snapshots: DataFrame, exact: bool = True) -> DataFrame:
