@@ -579,3 +579,18 @@ def clean_text_serving(spark: SparkSession, base: str) -> DataFrame:
         X.clean_serving("video_description").alias("video_description"),
         X.clean_serving(X.tags_as_words("video_tags")).alias("video_tags"),
         X.clean_serving("channel_title").alias("channel_title"))
+
+
+def trend_streaks(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of consecutive trending days per video and country."""
+    return D.trend_streaks(_snap(spark, base))
+
+
+def cross_country_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Countries and day span of each video's trending life."""
+    return D.cross_country_reach(_snap(spark, base))
+
+
+def category_rate_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Trend rate per category and country on training labels."""
+    return L.category_rate_by_country(_snap(spark, base))

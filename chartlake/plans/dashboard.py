@@ -239,3 +239,33 @@ def column_profile(snapshots: DataFrame) -> DataFrame:
         F.col("e.position").cast("int").alias("position"), "e.column_name", "e.data_type",
         F.col("e.non_null").cast("bigint").alias("non_null"), F.col("rows").cast("bigint").alias("rows")) \
         .orderBy("position")
+
+
+def trend_streaks(snapshots: DataFrame) -> DataFrame:
+    """Runs of consecutive trending days per video and country.
+
+    Copies and repeated keys collapse to distinct (video, country, day)
+    first (a map-side combined aggregate), so each window partition holds at
+    most one row per calendar day of a video's chart life.  Days minus their
+    rank within the partition is constant along a run (gaps and islands).
+    """
+    days = snapshots.where(F.col("video_trending_country").isNotNull()) \
+        .groupBy("video_id", "video_trending_country", "video_trending_date").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("video_id", "video_trending_country").orderBy("video_trending_date")
+    island = F.date_sub(F.col("video_trending_date"), F.row_number().over(w).cast("int"))
+    runs = days.withColumn("_island", island).groupBy("video_id", "video_trending_country", "_island").agg(
+        F.min("video_trending_date").alias("streak_start"),
+        F.max("video_trending_date").alias("streak_end"),
+        F.count(F.lit(1)).alias("days"))
+    return runs.select("video_id", F.col("video_trending_country").alias("country"),
+                       "streak_start", "streak_end", "days")
+
+
+def cross_country_reach(snapshots: DataFrame) -> DataFrame:
+    """Per video: countries it trended in, first and last trending day and
+    the span between them in days."""
+    agg = snapshots.groupBy("video_id").agg(
+        F.count_distinct("video_trending_country").alias("countries"),
+        F.min("video_trending_date").alias("first_trending_date"),
+        F.max("video_trending_date").alias("last_trending_date"))
+    return agg.withColumn("span_days", F.datediff("last_trending_date", "first_trending_date"))

@@ -122,3 +122,20 @@ APPROX_UNIQUE_CHANNELS_EXACT_SQL = """
 SELECT video_trending_country, video_trending_date, count(DISTINCT channel_id) AS channels
 FROM trending_snapshots GROUP BY 1, 2
 """
+
+TREND_STREAKS_SQL = """
+WITH d AS (SELECT DISTINCT video_id, video_trending_country, video_trending_date FROM trending_snapshots
+           WHERE video_trending_country IS NOT NULL),
+     i AS (SELECT *, video_trending_date - CAST(row_number() OVER (PARTITION BY video_id, video_trending_country
+                                                ORDER BY video_trending_date) AS INTEGER) AS island FROM d)
+SELECT video_id, video_trending_country AS country, min(video_trending_date) AS streak_start,
+       max(video_trending_date) AS streak_end, count(*) AS days
+FROM i GROUP BY video_id, video_trending_country, island
+"""
+
+CROSS_COUNTRY_REACH_SQL = """
+SELECT video_id, count(DISTINCT video_trending_country) AS countries,
+       min(video_trending_date) AS first_trending_date, max(video_trending_date) AS last_trending_date,
+       CAST(datediff('day', min(video_trending_date), max(video_trending_date)) AS INTEGER) AS span_days
+FROM trending_snapshots GROUP BY video_id
+"""

@@ -186,3 +186,11 @@ def class_balance(snapshots: DataFrame) -> DataFrame:
     total = counts.agg(F.sum("videos")).scalar()
     return counts.select("will_trend", "videos", (F.col("videos") / total).alias("share")) \
                  .orderBy("will_trend")
+
+
+def category_rate_by_country(snapshots: DataFrame) -> DataFrame:
+    """Videos and trend rate per (category, country) on training labels."""
+    rows = labelled_training_rows(snapshots).where(F.col("video_category_id").isNotNull())
+    return (rows.groupBy("video_category_id", F.col("video_trending_country").alias("country"))
+            .agg(F.count(F.lit(1)).alias("videos"), F.avg("will_trend").alias("trend_rate"))
+            .orderBy("video_category_id", "country"))

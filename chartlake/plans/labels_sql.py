@@ -108,3 +108,8 @@ LABEL_SCAN_SQL = """
 SELECT video_id, video_trending_country AS country, video_view_count, video_like_count, video_comment_count
 FROM trending_snapshots
 """
+
+CATEGORY_RATE_BY_COUNTRY_SQL = f"""
+SELECT video_category_id, video_trending_country AS country, count(*) AS videos, avg(will_trend) AS trend_rate
+FROM ({LABELLED_TRAINING_ROWS_SQL}) WHERE video_category_id IS NOT NULL GROUP BY 1, 2
+"""

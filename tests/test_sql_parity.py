@@ -49,6 +49,9 @@ CASES = {
     "late_landing_counts": (jobs.late_landing_counts, ingest_sql.LATE_LANDING_COUNTS_SQL),
     "channel_lookup": (jobs.channel_lookup, ingest_sql.CHANNEL_LOOKUP_SQL),
     "channel_growth": (jobs.channel_growth, ingest_sql.CHANNEL_GROWTH_SQL),
+    "trend_streaks": (jobs.trend_streaks, dashboard_sql.TREND_STREAKS_SQL),
+    "cross_country_reach": (jobs.cross_country_reach, dashboard_sql.CROSS_COUNTRY_REACH_SQL),
+    "category_rate_by_country": (jobs.category_rate_by_country, labels_sql.CATEGORY_RATE_BY_COUNTRY_SQL),
 }
 
 
