@@ -17,8 +17,8 @@ from chartlake.functions import numeric as N
 from chartlake.functions import text as X
 from chartlake.operators.distributions import (box_statistics, describe, equal_width_histogram,
                                                pairwise_correlations)
-from chartlake.operators.quantiles import long_format, wide_quantiles
-from chartlake.plans.labels import labelled_training_rows, training_rows
+from chartlake.operators.quantiles import exact_quantiles, long_format, wide_quantiles
+from chartlake.plans.labels import country_thresholds, labelled_training_rows, training_rows, with_labels
 from chartlake.schema import FEATURE_FRAME_COLUMNS, LEXICON_FLAGS, NUMERIC_FEATURES, SIGNAL_COLUMNS
 from chartlake.session import materialize, new_output_dir
 
@@ -129,11 +129,48 @@ def complete_numeric(rows: DataFrame) -> DataFrame:
     return rows.where(cond)
 
 
+#: Group name of the global ratio quantiles in the training statistics.
+_ALL_ROWS = "*"
+
+
+def training_statistics(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Both learned statistics of the training rows in one exact-quantile pass,
+    stored once: per-country medians of the three counts and the global 0.995
+    quantiles of the two per-video ratios.
+
+    Columns: grp (country code, or '*' for all rows), series, prob, quantile.
+    """
+    r = with_ratios(rows)
+    counts = long_format(r.where(F.col("video_trending_country").isNotNull())
+                         .withColumn("grp", F.col("video_trending_country")),
+                         ["grp"], ["video_view_count", "video_like_count", "video_comment_count"])
+    ratios = long_format(r.withColumn("grp", F.lit(_ALL_ROWS)), ["grp"], ["views_per_video", "subs_per_video"])
+    q = exact_quantiles(counts.unionByName(ratios), ["grp", "series"], "value", [0.5, CLIP_QUANTILE], accuracy)
+    return materialize(q.select("grp", "series", "prob", "quantile"), "training_statistics")
+
+
+def medians_from(stats: DataFrame) -> DataFrame:
+    """Per-country medians (country, median_views, median_likes, median_comments)."""
+    m = stats.where((F.col("grp") != _ALL_ROWS) & (F.col("prob") == 0.5))
+    names = {"median_views": "video_view_count", "median_likes": "video_like_count",
+             "median_comments": "video_comment_count"}
+    return m.groupBy(F.col("grp").alias("country")).agg(*[
+        F.max(F.when(F.col("series") == src, F.col("quantile"))).alias(name) for name, src in names.items()])
+
+
+def clip_bound(stats: DataFrame, series: str):
+    """The stored 0.995 quantile of a ratio, as a scalar subquery."""
+    return stats.where((F.col("grp") == _ALL_ROWS) & (F.col("series") == series)
+                       & (F.col("prob") == CLIP_QUANTILE)).select("quantile").scalar()
+
+
 def numeric_training_rows(snapshots: DataFrame, labelled: bool = False) -> DataFrame:
     """Training rows with every numeric feature (before dropping incomplete ones)."""
-    rows = labelled_training_rows(snapshots) if labelled else training_rows(snapshots)
-    bounds = materialize(clip_values(with_ratios(rows)), "clip_values")
-    return with_numeric_features(rows, bounds.select("q_vpv").scalar(), bounds.select("q_spv").scalar())
+    rows = training_rows(snapshots)
+    stats = training_statistics(rows)
+    if labelled:
+        rows = with_labels(rows, country_thresholds(medians_from(stats)))
+    return with_numeric_features(rows, clip_bound(stats, "views_per_video"), clip_bound(stats, "subs_per_video"))
 
 
 def feature_rows(snapshots: DataFrame, lexicon_words_: dict[str, list[str]]) -> DataFrame:
