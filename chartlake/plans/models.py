@@ -23,6 +23,7 @@ parameter table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -50,6 +51,14 @@ TEXT_FEATURES = 1 << 10
 FOREST_PARAMS = dict(numTrees=120, maxDepth=15, minInstancesPerNode=5,
                      featureSubsetStrategy="sqrt", seed=42)
 
+#: How the forest is grown (not what it learns): node ids are cached between
+#: levels (and checkpointed every 10 levels) instead of re-sending every tree,
+#: and more nodes are split per pass over the data.
+FOREST_EXECUTION = dict(maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
+
+#: Iteration budget of the text model (1,024 hashed features, L-BFGS).
+TEXT_MAX_ITER = 100
+
 
 # ------------------------------------------------------------------ splits
 
@@ -153,7 +162,7 @@ def text_vectors(frame: DataFrame) -> DataFrame:
 def fit_text_model(train: DataFrame) -> PipelineModel:
     counts = class_counts(train)
     data = with_class_weights(train, counts)
-    lr = _lr("text_vec", "text", 1.0 / max(1, sum(counts)), "class_weight")
+    lr = _lr("text_vec", "text", 1.0 / max(1, sum(counts)), "class_weight", max_iter=TEXT_MAX_ITER, tol=1e-6)
     return Pipeline(stages=[*text_featurizer(), lr]).fit(data)
 
 
@@ -252,7 +261,7 @@ def fit_calibrated_forest(train: DataFrame) -> CalibratedForest:
     data = with_class_weights(fit_rows, counts)
     rf = RandomForestClassifier(featuresCol="numeric_vec", labelCol="label", weightCol="class_weight",
                                 probabilityCol="forest_prob", rawPredictionCol="forest_raw",
-                                predictionCol="forest_pred", **FOREST_PARAMS)
+                                predictionCol="forest_pred", **FOREST_PARAMS, **FOREST_EXECUTION)
     forest = Pipeline(stages=[*forest_stages(), rf]).fit(data)
     scored = forest.transform(cal_rows).withColumn("forest_score", _positive("forest_prob")) \
         .withColumn("fold", (hash_unit("video_id", CALIBRATION_FOLD_SALT) < 0.5).cast("int"))
@@ -390,19 +399,27 @@ class TrainingResult:
     test_rows: int
 
 
-def train_stacked(frame: DataFrame, clip: tuple[float, float], folds: int = 2) -> TrainingResult:
+def train_stacked(frame: DataFrame, clip: tuple[float, float], folds: int = 2,
+                  parallelism: int = 3) -> TrainingResult:
     """Fit the base models on the training part, out-of-fold base scores for
-    the meta model, the meta model, and score the test part."""
+    the meta model, the meta model, and score the test part.
+
+    The base-model sets (whole training part and one per fold) are
+    independent; up to ``parallelism`` of them are fitted at once, as
+    concurrent Spark jobs.
+    """
     data = with_model_inputs(with_split(frame))
     train = data.where(F.col("part") == "train").persist()
     test = data.where(F.col("part") == "test")
-    base = fit_base_models(train)
     fold = F.floor(hash_unit("video_id", STACK_FOLD_SALT) * folds).cast("int")
     train_f = train.withColumn("stack_fold", fold)
+    fit_sets = [train] + [train_f.where(F.col("stack_fold") != k).drop("stack_fold") for k in range(folds)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        fitted = list(pool.map(fit_base_models, fit_sets))
+    base = fitted[0]
     oof_parts = []
     for k in range(folds):
-        fold_base = fit_base_models(train_f.where(F.col("stack_fold") != k).drop("stack_fold"))
-        oof_parts.append(score_base(train_f.where(F.col("stack_fold") == k).drop("stack_fold"), fold_base))
+        oof_parts.append(score_base(train_f.where(F.col("stack_fold") == k).drop("stack_fold"), fitted[k + 1]))
     oof = oof_parts[0]
     for p in oof_parts[1:]:
         oof = oof.unionByName(p)
