@@ -303,14 +303,19 @@ def box_stats(spark: SparkSession, base: str) -> DataFrame:
     return FE.box_stats(materialize(rows.select(*cols), "box_rows"))
 
 
+def _frame_plan(spark: SparkSession, base: str) -> DataFrame:
+    """The feature frame as a plan, for statistics that scan it once."""
+    return FE.feature_frame(_snap(spark, base), _lex(spark, base))
+
+
 def corr_matrix(spark: SparkSession, base: str) -> DataFrame:
-    """Pearson correlations of features and label."""
-    return FE.corr_matrix(_frame(spark, base))
+    """Pearson correlations of features and label (one aggregate scan)."""
+    return FE.corr_matrix(_frame_plan(spark, base))
 
 
 def scaler_stats(spark: SparkSession, base: str) -> DataFrame:
-    """Standardization statistics."""
-    return FE.scaler_stats(_frame(spark, base))
+    """Standardization statistics (one aggregate scan)."""
+    return FE.scaler_stats(_frame_plan(spark, base))
 
 
 # ------------------------------------------------------------ ingest

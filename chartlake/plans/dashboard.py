@@ -169,7 +169,7 @@ def views_likes_grid(snapshots: DataFrame, country: str = ALL, category: str = A
                      bins: int = 20) -> DataFrame:
     """Views against likes of unique videos as a count grid per country.
 
-    Bin edges come from the global min and max (scalar subqueries); only
+    Bin edges come from the global min and max (one scalar subquery); only
     non-empty cells are returned, so the result is bounded by
     countries x bins x bins.
     """
@@ -177,10 +177,10 @@ def views_likes_grid(snapshots: DataFrame, country: str = ALL, category: str = A
         F.col("video_view_count").isNotNull() & F.col("video_like_count").isNotNull()) \
         .select("video_trending_country", F.col("video_view_count").cast("double").alias("v"),
                 F.col("video_like_count").cast("double").alias("l"))
-    stats = u.agg(F.min("v").alias("v_min"), F.max("v").alias("v_max"),
-                  F.min("l").alias("l_min"), F.max("l").alias("l_max"))
-    v_min, v_max = stats.select("v_min").scalar(), stats.select("v_max").scalar()
-    l_min, l_max = stats.select("l_min").scalar(), stats.select("l_max").scalar()
+    bounds = u.agg(F.struct(F.min("v").alias("v_min"), F.max("v").alias("v_max"),
+                            F.min("l").alias("l_min"), F.max("l").alias("l_max"))).scalar()
+    v_min, v_max = bounds.getField("v_min"), bounds.getField("v_max")
+    l_min, l_max = bounds.getField("l_min"), bounds.getField("l_max")
 
     def bin_of(x, lo, hi):
         w = (hi - lo) / F.lit(float(bins))
