@@ -30,16 +30,19 @@ def equal_width_histogram(df: DataFrame, keys: Sequence[str], value: str, bins:
     bin 0 when min = max.  With ``density`` adds rows / (n * width), null for
     width 0.
     """
-    if not keys:
-        # One global group: a constant key keeps the join an equi-join
-        # against the single statistics row.
-        keyed = df.withColumn("__all", F.lit(0))
-        out = equal_width_histogram(keyed, ["__all"], value, bins, count_name, density)
-        return out.drop("__all")
+    global_bins = not keys
+    if global_bins:
+        # One global group under a constant key: the join stays an equi-join
+        # against the single statistics row, and an empty input still gets
+        # its bins (null edges, zero counts).
+        df, keys = df.withColumn("__all", F.lit(0)), ["__all"]
     keys = list(keys)
     data = df.select(*keys, F.col(value).cast("double").alias("__x")).where(_finite("__x"))
-    stats = data.groupBy(*keys).agg(F.min("__x").alias("__min"), F.max("__x").alias("__max"),
-                                    F.count(F.lit(1)).alias("__n"))
+    stat_cols = [F.min("__x").alias("__min"), F.max("__x").alias("__max"), F.count(F.lit(1)).alias("__n")]
+    if global_bins:
+        stats = data.agg(*stat_cols).withColumn("__all", F.lit(0))
+    else:
+        stats = data.groupBy(*keys).agg(*stat_cols)
     stats = stats.withColumn("__w", (F.col("__max") - F.col("__min")) / F.lit(float(bins)))
     bin_expr = F.when(F.col("__w") == 0, F.lit(0)).otherwise(
         F.least(F.floor((F.col("__x") - F.col("__min")) / F.col("__w")), F.lit(bins - 1))
@@ -57,7 +60,8 @@ def equal_width_histogram(df: DataFrame, keys: Sequence[str], value: str, bins:
     if density:
         cols.append(F.when(F.col("__w") > 0, F.coalesce(F.col("__c"), F.lit(0))
                            / (F.col("__n") * F.col("__w"))).alias("density"))
-    return out.select(*cols)
+    out = out.select(*cols)
+    return out.drop("__all") if global_bins else out
 
 
 def box_statistics(df: DataFrame, keys: Sequence[str], value: str,
