@@ -15,7 +15,7 @@ import io
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,6 +73,23 @@ def _typed(name: str, dtype: T.DataType):
     return v
 
 
+def read_csv_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Typed snapshot rows of CSV export files (one header line each).
+
+    Spark's CSV reader splits records itself (quoted fields may span lines,
+    doubled quotes escape a quote); every field is read as text with an
+    explicit schema, then typed like the stored shards.  ``source_file`` names
+    the file a row came from.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in SNAPSHOT_COLUMNS])
+    raw = (spark.read.schema(schema).option("header", True).option("multiLine", True)
+           .option("quote", '"').option("escape", '"').option("nullValue", "\u0000")
+           .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False).csv(paths))
+    return raw.select(F.input_file_name().alias("source_file"),
+                      *[_typed(n, t).cast(t).alias(n) for n, t in SNAPSHOT_FIELDS])
+
+
 def csv_union_scan(exports: DataFrame) -> DataFrame:
     """Typed snapshot rows of every export shard, with file, shard and the
     record's 1-based position in its shard."""

@@ -157,3 +157,14 @@ def test_csv_exports_table_reads_every_record(spark, base, duck):
     assert got.count() == expected
     assert got.where(F.col("video_id").isNull()).count() == 0
     assert pd.Series([r.shard for r in got.select("shard").distinct().collect()]).is_unique
+
+
+def test_csv_files_read_like_shards(spark, base, duck, tmp_path):
+    from chartlake.sources.csv_exports import read_csv_files
+    bodies = duck.sql("SELECT shard, body FROM csv_exports ORDER BY shard").fetchall()
+    for shard, body in bodies:
+        (tmp_path / f"export-{shard}.csv").write_text(body, encoding="utf-8")
+    files = read_csv_files(spark, str(tmp_path)).drop("source_file")
+    shards = jobs.csv_union_scan(spark, base).drop("file_name", "shard", "record_no")
+    assert files.count() == shards.count()
+    assert files.exceptAll(shards).count() == 0 and shards.exceptAll(files).count() == 0
