@@ -20,6 +20,7 @@ T0 = dt.datetime(2025, 12, 1, 6, 0, tzinfo=dt.timezone.utc)
 D0 = dt.date(2025, 12, 1)
 
 
+# Landed items below are made up for the tests (ids, titles, counts, URLs).
 def _video(landing_id, vid, country="US", stats=("10", "2", "1"), content=("PT1M", "2d", "hd", None),
            tags=None, channel="UC1", landed=T0, published="2025-11-30T10:00:00Z"):
     snippet = (channel, published, "ch", "title", "desc", "24", tags, (("https://t",),))
