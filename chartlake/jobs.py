@@ -9,12 +9,14 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.plans import dashboard as D
 from chartlake.plans import features as FE
 from chartlake.plans import labels as L
-from chartlake.session import materialize
+from chartlake.session import apply_conf, ensure_work_dir, materialize
 from chartlake.sources import tables as S
 
 
@@ -599,3 +601,21 @@ def cross_country_reach(spark: SparkSession, base: str) -> DataFrame:
 def category_rate_by_country(spark: SparkSession, base: str) -> DataFrame:
     """Trend rate per category and country on training labels."""
     return L.category_rate_by_country(_snap(spark, base))
+
+
+def _as_job(fn):
+    """Run ``fn`` with the session settings jobs rely on (UTC instants, ANSI
+    arithmetic, adaptive execution) and a resolved work folder."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, base: str, *args, **kwargs):
+        apply_conf(spark)
+        ensure_work_dir(spark, create=True)
+        return fn(spark, base, *args, **kwargs)
+    return run
+
+
+for _name, _fn in list(globals().items()):
+    if (not _name.startswith("_") and callable(_fn) and getattr(_fn, "__module__", None) == __name__
+            and _name not in ("MAX_LEVELS",)):
+        globals()[_name] = _as_job(_fn)
+del _name, _fn

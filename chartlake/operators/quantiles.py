@@ -34,6 +34,13 @@ from pyspark.sql import functions as F
 #: one aggregation buffer.
 BUFFER_LIMIT = 100_000
 
+#: Target number of values inside a bracket (about 8 n / accuracy); the
+#: sketch accuracy is raised for large groups to keep brackets near it.
+BRACKET_TARGET = 4_000_000
+
+#: Upper bound on the sketch accuracy (its buffer grows with it).
+MAX_ACCURACY = 1_000_000
+
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
                     accuracy: int = 10_000, buffer_limit: int = BUFFER_LIMIT) -> DataFrame:
@@ -50,7 +57,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     largest = rows.groupBy(*keys).agg(F.count("__v").alias("__n")).agg(F.max("__n")).first()[0]
     if (largest or 0) <= buffer_limit:
         return _buffered_quantiles(rows, keys, probs)
-    return _bracketed_quantiles(rows, keys, probs, accuracy)
+    wanted = -(-8 * int(largest) // BRACKET_TARGET)
+    return _bracketed_quantiles(rows, keys, probs, max(accuracy, min(MAX_ACCURACY, wanted)))
 
 
 def _buffered_quantiles(rows: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:

@@ -78,6 +78,8 @@ def ensure_work_dir(spark: SparkSession, create: bool = False) -> str:
         return current
     if not create:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="chartlake-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
