@@ -101,28 +101,30 @@ def describe(df: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r of every ordered pair over rows where both are finite.
 
-    One aggregate computes every pair's population covariance and standard
-    deviations in a single scan; r = cov / (sx * sy), null when a variable is
-    constant over the pair's rows; the diagonal is 1 unless constant.
+    Each row is unpivoted into one (pair, x, y) row per unordered pair, with
+    x and y masked to null unless both are finite; one grouped aggregate
+    (map-side combined into one group per pair) gives the population
+    covariance and standard deviations.  r = cov / (sx * sy), null when a
+    variable is constant over the pair's rows; the diagonal is 1 unless
+    constant.
     """
     cols = list(columns)
     clean = df.select(*[F.when(_finite(c), F.col(c).cast("double")).alias(c) for c in cols])
-    aggs, pairs = [], []
+    pairs = []
     for i, x in enumerate(cols):
         for j, y in enumerate(cols):
             if j < i:
                 continue
             both = F.col(x).isNotNull() & F.col(y).isNotNull()
-            xs, ys = F.when(both, F.col(x)), F.when(both, F.col(y))
-            aggs += [F.covar_pop(xs, ys).alias(f"__c_{i}_{j}"), F.stddev_pop(xs).alias(f"__sx_{i}_{j}"),
-                     F.stddev_pop(ys).alias(f"__sy_{i}_{j}")]
-            pairs.append((i, j))
-    moments = clean.agg(*aggs)
-    rows = []
-    for (i, j) in pairs:
-        sx, sy, cov = F.col(f"__sx_{i}_{j}"), F.col(f"__sy_{i}_{j}"), F.col(f"__c_{i}_{j}")
-        r = F.when((sx > 0) & (sy > 0), F.lit(1.0) if i == j else cov / (sx * sy))
-        rows.append(F.struct(F.lit(cols[i]).alias("x"), F.lit(cols[j]).alias("y"), r.alias("r")))
-        if i != j:
-            rows.append(F.struct(F.lit(cols[j]).alias("x"), F.lit(cols[i]).alias("y"), r.alias("r")))
-    return moments.select(F.explode(F.array(*rows)).alias("__p")).select("__p.x", "__p.y", "__p.r")
+            pairs.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
+                                  F.when(both, F.col(x)).alias("vx"), F.when(both, F.col(y)).alias("vy")))
+    long = clean.select(F.explode(F.array(*pairs)).alias("__p")).select("__p.*")
+    stats = long.groupBy("x", "y").agg(F.covar_pop("vx", "vy").alias("__c"),
+                                       F.stddev_pop("vx").alias("__sx"), F.stddev_pop("vy").alias("__sy"))
+    valid = (F.col("__sx") > 0) & (F.col("__sy") > 0)
+    r = F.when(valid, F.when(F.col("x") == F.col("y"), F.lit(1.0))
+               .otherwise(F.col("__c") / (F.col("__sx") * F.col("__sy"))))
+    forward = F.struct(F.col("x").alias("x"), F.col("y").alias("y"), r.alias("r"))
+    backward = F.struct(F.col("y").alias("x"), F.col("x").alias("y"), r.alias("r"))
+    both_ways = F.when(F.col("x") == F.col("y"), F.array(forward)).otherwise(F.array(forward, backward))
+    return stats.select(F.explode(both_ways).alias("__o")).select("__o.x", "__o.y", "__o.r")
