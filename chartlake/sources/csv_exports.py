@@ -92,7 +92,12 @@ def read_csv_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def csv_union_scan(exports: DataFrame) -> DataFrame:
     """Typed snapshot rows of every export shard, with file, shard and the
-    record's 1-based position in its shard."""
-    raw = exports.select("file_name", "shard", "body").mapInPandas(_split_shards, _RAW_SCHEMA)
+    record's 1-based position in its shard.
+
+    Stored shards with the same number are copies of one shard; one copy is
+    read.
+    """
+    shards = exports.select("file_name", "shard", "body").dropDuplicates(["shard"])
+    raw = shards.mapInPandas(_split_shards, _RAW_SCHEMA)
     return raw.select("file_name", "shard", "record_no",
                       *[_typed(n, t).cast(t).alias(n) for n, t in SNAPSHOT_FIELDS])

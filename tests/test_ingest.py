@@ -140,7 +140,8 @@ def test_csv_exports_round_trip(spark):
     r1 = dict(base_rec, video_title='He said "hi", then left', video_description="line1\nline2")
     r2 = dict(base_rec, video_id="vid2", video_title="NA", channel_title="  padded  ", video_like_count="7")
     body = _csv_text(header, [[r1[c] for c in header], [r2[c] for c in header]])
-    exports = spark.createDataFrame([("India_trending.csv", 0, body)], "file_name string, shard bigint, body string")
+    exports = spark.createDataFrame([("India_trending.csv", 0, body), ("India_trending.csv", 0, body)],
+                                    "file_name string, shard bigint, body string")
     got = csv_union_scan(exports).orderBy("record_no").collect()
     assert [r.record_no for r in got] == [1, 2]
     assert got[0].video_title == 'He said "hi", then left' and got[0].video_description == "line1\nline2"
