@@ -603,6 +603,16 @@ def category_rate_by_country(spark: SparkSession, base: str) -> DataFrame:
     return L.category_rate_by_country(_snap(spark, base))
 
 
+def publish_to_trend_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Quartiles of hours from publishing to first chart day, per category."""
+    return D.publish_to_trend_lag(_snap(spark, base))
+
+
+def channel_chart_share(spark: SparkSession, base: str) -> DataFrame:
+    """Each channel's share of chart rows per country and month."""
+    return D.channel_chart_share(_snap(spark, base))
+
+
 def _as_job(fn):
     """Run ``fn`` with the session settings jobs rely on (UTC instants, ANSI
     arithmetic, adaptive execution) and a resolved work folder."""

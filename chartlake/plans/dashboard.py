@@ -269,3 +269,39 @@ def cross_country_reach(snapshots: DataFrame) -> DataFrame:
         F.min("video_trending_date").alias("first_trending_date"),
         F.max("video_trending_date").alias("last_trending_date"))
     return agg.withColumn("span_days", F.datediff("last_trending_date", "first_trending_date"))
+
+
+def publish_to_trend_lag(snapshots: DataFrame) -> DataFrame:
+    """Hours from publishing to a video's first chart day in each country,
+    summarized per category: videos and exact quartiles of the lag.
+
+    The lag runs to midnight UTC of the first trending day, so it is negative
+    when a video was published later that day (or its publish time is after
+    the chart date).
+    """
+    from chartlake.operators.quantiles import wide_quantiles
+    first = (snapshots.where(F.col("video_trending_country").isNotNull())
+             .groupBy("video_id", "video_trending_country")
+             .agg(F.min("video_trending_date").alias("first_day"),
+                  F.min("video_published_at").alias("published_at"),
+                  F.min("video_category_id").alias("video_category_id")))
+    lag = first.where(F.col("video_category_id").isNotNull()).select(
+        "video_category_id",
+        ((F.unix_micros(F.to_timestamp("first_day")) - F.unix_micros("published_at")) / F.lit(3.6e9))
+        .alias("lag_hours"))
+    q = wide_quantiles(lag, ["video_category_id"], "lag_hours", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    counts = lag.groupBy("video_category_id").agg(F.count(F.lit(1)).alias("videos"))
+    return counts.join(q.drop("n"), "video_category_id", "left") \
+                 .select("video_category_id", "videos", "q1", "median", "q3").orderBy("video_category_id")
+
+
+def channel_chart_share(snapshots: DataFrame) -> DataFrame:
+    """Each channel's share of chart rows per country and month."""
+    rows = snapshots.where(F.col("video_trending_country").isNotNull()).withColumn(
+        "month", F.date_format("video_trending_date", "yyyy-MM"))
+    per_channel = rows.groupBy("channel_id", "video_trending_country", "month") \
+        .agg(F.count(F.lit(1)).alias("rows"))
+    totals = rows.groupBy("video_trending_country", "month").agg(F.count(F.lit(1)).alias("_total"))
+    return per_channel.join(totals, ["video_trending_country", "month"]).select(
+        "channel_id", F.col("video_trending_country").alias("country"), "month", "rows",
+        (F.col("rows") / F.col("_total")).alias("share"))

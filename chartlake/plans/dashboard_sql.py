@@ -139,3 +139,23 @@ SELECT video_id, count(DISTINCT video_trending_country) AS countries,
        CAST(datediff('day', min(video_trending_date), max(video_trending_date)) AS INTEGER) AS span_days
 FROM trending_snapshots GROUP BY video_id
 """
+
+PUBLISH_TO_TREND_LAG_SQL = """
+WITH f AS (SELECT video_id, video_trending_country, min(video_trending_date) AS first_day,
+                  min(video_published_at) AS published_at, min(video_category_id) AS video_category_id
+           FROM trending_snapshots WHERE video_trending_country IS NOT NULL GROUP BY 1, 2),
+     l AS (SELECT video_category_id,
+                  (epoch_us(CAST(first_day AS TIMESTAMPTZ)) - epoch_us(published_at)) / 3.6e9 AS lag_hours
+           FROM f WHERE video_category_id IS NOT NULL)
+SELECT video_category_id, count(*) AS videos, quantile_cont(lag_hours, 0.25) AS q1,
+       quantile_cont(lag_hours, 0.5) AS median, quantile_cont(lag_hours, 0.75) AS q3
+FROM l GROUP BY 1
+"""
+
+CHANNEL_CHART_SHARE_SQL = """
+WITH r AS (SELECT channel_id, video_trending_country, strftime(video_trending_date, '%Y-%m') AS month
+           FROM trending_snapshots WHERE video_trending_country IS NOT NULL)
+SELECT channel_id, video_trending_country AS country, month, count(*) AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY video_trending_country, month) AS share
+FROM r GROUP BY 1, 2, 3
+"""

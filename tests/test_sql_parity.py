@@ -52,6 +52,8 @@ CASES = {
     "trend_streaks": (jobs.trend_streaks, dashboard_sql.TREND_STREAKS_SQL),
     "cross_country_reach": (jobs.cross_country_reach, dashboard_sql.CROSS_COUNTRY_REACH_SQL),
     "category_rate_by_country": (jobs.category_rate_by_country, labels_sql.CATEGORY_RATE_BY_COUNTRY_SQL),
+    "publish_to_trend_lag": (jobs.publish_to_trend_lag, dashboard_sql.PUBLISH_TO_TREND_LAG_SQL),
+    "channel_chart_share": (jobs.channel_chart_share, dashboard_sql.CHANNEL_CHART_SHARE_SQL),
 }
 
 
