@@ -483,9 +483,11 @@ def _trained(spark: SparkSession, base: str):
     from chartlake.session import new_output_dir
     key = (id(spark), base)
     if key not in _TRAINED:
-        clip = FE.clip_values(FE.with_ratios(L.training_rows(_snap(spark, base)))).first()
-        frame = _frame(spark, base)
-        result = M.train_stacked(frame, (float(clip["q_vpv"]), float(clip["q_spv"])))
+        snap = _snap(spark, base)
+        rows = L.training_rows(snap)
+        stats = FE.training_statistics(rows)
+        frame = materialize(FE.feature_frame(snap, _lex(spark, base), rows=rows, stats=stats), "feature_frame")
+        result = M.train_stacked(frame, FE.stored_clip_bounds(stats))
         path = new_output_dir(spark, "bundle")
         M.save_bundle(spark, result.bundle, path)
         _TRAINED[key] = (path, result)

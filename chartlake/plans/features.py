@@ -158,24 +158,37 @@ def medians_from(stats: DataFrame) -> DataFrame:
         F.max(F.when(F.col("series") == src, F.col("quantile"))).alias(name) for name, src in names.items()])
 
 
+def stored_clip_bounds(stats: DataFrame) -> tuple[float, float]:
+    """The two clip bounds as numbers (for saving with a model)."""
+    q = {r["series"]: r["quantile"] for r in stats.where(
+        (F.col("grp") == _ALL_ROWS) & (F.col("prob") == CLIP_QUANTILE)).select("series", "quantile").collect()}
+    return float(q["views_per_video"]), float(q["subs_per_video"])
+
+
 def clip_bound(stats: DataFrame, series: str):
     """The stored 0.995 quantile of a ratio, as a scalar subquery."""
     return stats.where((F.col("grp") == _ALL_ROWS) & (F.col("series") == series)
                        & (F.col("prob") == CLIP_QUANTILE)).select("quantile").scalar()
 
 
-def numeric_training_rows(snapshots: DataFrame, labelled: bool = False) -> DataFrame:
-    """Training rows with every numeric feature (before dropping incomplete ones)."""
-    rows = training_rows(snapshots)
-    stats = training_statistics(rows)
+def numeric_training_rows(snapshots: DataFrame, labelled: bool = False,
+                          rows: DataFrame | None = None, stats: DataFrame | None = None) -> DataFrame:
+    """Training rows with every numeric feature (before dropping incomplete ones).
+
+    ``rows`` and ``stats`` may be given when already stored (training rows and
+    their :func:`training_statistics`).
+    """
+    rows = rows if rows is not None else training_rows(snapshots)
+    stats = stats if stats is not None else training_statistics(rows)
     if labelled:
         rows = with_labels(rows, country_thresholds(medians_from(stats)))
     return with_numeric_features(rows, clip_bound(stats, "views_per_video"), clip_bound(stats, "subs_per_video"))
 
 
-def feature_rows(snapshots: DataFrame, lexicon_words_: dict[str, list[str]]) -> DataFrame:
+def feature_rows(snapshots: DataFrame, lexicon_words_: dict[str, list[str]],
+                 rows: DataFrame | None = None, stats: DataFrame | None = None) -> DataFrame:
     """Labelled training rows with all features (incomplete numeric rows dropped)."""
-    rows = complete_numeric(numeric_training_rows(snapshots, labelled=True))
+    rows = complete_numeric(numeric_training_rows(snapshots, labelled=True, rows=rows, stats=stats))
     rows = with_clean_text(rows)
     rows = with_lexicon_flags(rows, lexicon_words_, whole_word=True)
     rows = with_title_signals(rows)
@@ -185,9 +198,10 @@ def feature_rows(snapshots: DataFrame, lexicon_words_: dict[str, list[str]]) ->
     })
 
 
-def feature_frame(snapshots: DataFrame, lexicon: DataFrame) -> DataFrame:
+def feature_frame(snapshots: DataFrame, lexicon: DataFrame,
+                  rows: DataFrame | None = None, stats: DataFrame | None = None) -> DataFrame:
     """The 23-column model input per training video, labels included."""
-    rows = feature_rows(snapshots, lexicon_words(lexicon))
+    rows = feature_rows(snapshots, lexicon_words(lexicon), rows=rows, stats=stats)
     return rows.select(
         *[c for c in FEATURE_FRAME_COLUMNS
           if c not in ("channel_title", "video_title", "video_description", "video_tags")],

@@ -288,10 +288,16 @@ def score_numeric(df: DataFrame, model: CalibratedForest) -> DataFrame:
 SCORE_COLUMNS = ["text_score", "numeric_score", "psychology_score"]
 
 
+#: Iteration budget of the meta model: its three inputs are strongly
+#: correlated probabilities, where L-BFGS approaches a very tight tolerance
+#: only slowly.
+META_MAX_ITER = 100
+
+
 def fit_meta(oof: DataFrame) -> PipelineModel:
     n = oof.count()
     assembler = VectorAssembler(inputCols=SCORE_COLUMNS, outputCol="meta_vec")
-    lr = _lr("meta_vec", "meta", 1.0 / max(1, n), None, max_iter=1000, tol=1e-12)
+    lr = _lr("meta_vec", "meta", 1.0 / max(1, n), None, max_iter=META_MAX_ITER, tol=1e-9)
     return Pipeline(stages=[assembler, lr]).fit(oof)
 
 
