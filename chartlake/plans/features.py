@@ -225,25 +225,30 @@ def write_feature_table(spark: SparkSession, frame: DataFrame, path: str | None
 
 
 def channel_ratios(snapshots: DataFrame) -> DataFrame:
+    """Per-video channel ratios of each training row."""
     return with_ratios(training_rows(snapshots)).select(
         "video_id", "views_per_video", "subs_per_video", "views_per_subscriber", "engagement_efficiency")
 
 
 def clip_values_report(snapshots: DataFrame) -> DataFrame:
+    """The two learned clip bounds (one row)."""
     return clip_values(with_ratios(training_rows(snapshots)))
 
 
 def clipped_ratios(snapshots: DataFrame) -> DataFrame:
+    """Per-video ratios clipped at the learned bounds, log-scaled."""
     return numeric_training_rows(snapshots).select("video_id", "views_per_video_log", "subs_per_video_log")
 
 
 def log_features(snapshots: DataFrame) -> DataFrame:
+    """Log-scaled channel counts, authority and duration of each training row."""
     return numeric_training_rows(snapshots).select(
         "video_id", "log_video_count", "log_view_count", "log_subscriber_count",
         "channel_authority", "log_video_duration_sec")
 
 
 def channel_buckets(snapshots: DataFrame) -> DataFrame:
+    """Legacy flag and video-volume buckets (training and serving edges)."""
     rows = training_rows(snapshots)
     return rows.select(
         "video_id",
@@ -253,16 +258,19 @@ def channel_buckets(snapshots: DataFrame) -> DataFrame:
 
 
 def numeric_clean(snapshots: DataFrame) -> DataFrame:
+    """Training rows whose six numeric features are all finite."""
     return complete_numeric(numeric_training_rows(snapshots)).select("video_id", *NUMERIC_FEATURES)
 
 
 def describe_numeric(snapshots: DataFrame) -> DataFrame:
+    """count, mean, sample std, min, quartiles, max of each numeric feature."""
     rows = numeric_training_rows(snapshots)
     long = long_format(rows, [], NUMERIC_FEATURES, "feature", "value")
     return describe(long, ["feature"], "value").orderBy("feature")
 
 
 def clean_text_report(snapshots: DataFrame) -> DataFrame:
+    """The four text columns of each training row, cleaned for training."""
     rows = with_clean_text(training_rows(snapshots))
     return rows.select("video_id", F.col("clean_title").alias("video_title"),
                        F.col("clean_description").alias("video_description"),
@@ -271,26 +279,31 @@ def clean_text_report(snapshots: DataFrame) -> DataFrame:
 
 
 def combined_text_report(snapshots: DataFrame) -> DataFrame:
+    """The combined text of each training row."""
     return with_clean_text(training_rows(snapshots)).select("video_id", "combined_text")
 
 
 def lexicon_flags_report(snapshots: DataFrame, lexicon: DataFrame, whole_word: bool) -> DataFrame:
+    """The four keyword flags of each training row (whole-word or substring)."""
     rows = with_lexicon_flags(with_clean_text(training_rows(snapshots)), lexicon_words(lexicon), whole_word)
     return rows.select("video_id", *LEXICON_FLAGS.values())
 
 
 def title_signals(snapshots: DataFrame) -> DataFrame:
+    """Digit, question-mark and exclamation flags of raw training titles."""
     return with_title_signals(training_rows(snapshots)).select(
         "video_id", "has_number_in_title", "has_question_mark", "has_exclamation")
 
 
 def title_desc_overlap(snapshots: DataFrame) -> DataFrame:
+    """Share of each training title's distinct words found in its description."""
     rows = with_clean_text(training_rows(snapshots))
     return rows.select("video_id", X.overlap_ratio("clean_title", "clean_description")
                        .alias("title_description_overlap_ratio"))
 
 
 def length_box_by_label(snapshots: DataFrame) -> DataFrame:
+    """Box statistics of cleaned title and description lengths per label."""
     rows = with_clean_text(labelled_training_rows(snapshots)).select(
         "will_trend", F.char_length("clean_title").alias("title"),
         F.char_length("clean_description").alias("description"))
@@ -299,6 +312,7 @@ def length_box_by_label(snapshots: DataFrame) -> DataFrame:
 
 
 def rate_by_signals(snapshots: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Videos and trend rate for every combination of the eight signals."""
     rows = labelled_training_rows(snapshots)
     rows = with_lexicon_flags(with_clean_text(rows), lexicon_words(lexicon), whole_word=False)
     rows = with_title_signals(rows).withColumn(
@@ -309,23 +323,27 @@ def rate_by_signals(snapshots: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def feature_histograms(frame: DataFrame, bins: int = 50) -> DataFrame:
+    """Equal-width bins of each numeric feature of the frame."""
     long = long_format(frame, [], NUMERIC_FEATURES, "feature", "value")
     return equal_width_histogram(long, ["feature"], "value", bins).orderBy("feature", "bin")
 
 
 def hist_by_label(frame: DataFrame, bins: int = 40) -> DataFrame:
+    """Per-class density histograms with edges per class."""
     long = long_format(frame, ["will_trend"], NUMERIC_FEATURES, "feature", "value")
     return equal_width_histogram(long, ["feature", "will_trend"], "value", bins, density=True) \
         .orderBy("feature", "will_trend", "bin")
 
 
 def box_stats(frame_rows: DataFrame) -> DataFrame:
+    """Box statistics of the numeric features and of raw log views per video."""
     series = [*NUMERIC_FEATURES, "log_views_per_video_raw"]
     long = long_format(frame_rows, [], series, "series", "value")
     return box_statistics(long, ["series"], "value").orderBy("series")
 
 
 def corr_matrix(frame: DataFrame) -> DataFrame:
+    """Pearson correlations of the numeric features and the label."""
     return pairwise_correlations(frame, [*NUMERIC_FEATURES, "will_trend"]).orderBy("x", "y")
 
 

@@ -160,6 +160,7 @@ def text_vectors(frame: DataFrame) -> DataFrame:
 
 
 def fit_text_model(train: DataFrame) -> PipelineModel:
+    """Class-balanced logistic model on the hashed text vectors."""
     counts = class_counts(train)
     data = with_class_weights(train, counts)
     lr = _lr("text_vec", "text", 1.0 / max(1, sum(counts)), "class_weight", max_iter=TEXT_MAX_ITER, tol=1e-6)
@@ -167,6 +168,7 @@ def fit_text_model(train: DataFrame) -> PipelineModel:
 
 
 def score_text(df: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add ``text_score`` (positive-class probability of the text model)."""
     out = model.transform(df).withColumn("text_score", _positive("text_prob"))
     return _drop_outputs(out, "text").drop("text_tokens", "text_tf", "text_vec")
 
@@ -187,11 +189,13 @@ def signal_stats(train: DataFrame) -> dict[str, tuple[float, float]]:
 
 
 def standardized_signals(df: DataFrame, stats: dict[str, tuple[float, float]]) -> DataFrame:
+    """Signals standardized with the given mean and divisor."""
     return df.withColumns({f"z_{c}": (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) - F.lit(m)) / F.lit(d)
                            for c, (m, d) in stats.items()})
 
 
 def fit_signals_model(train: DataFrame, stats: dict[str, tuple[float, float]]) -> PipelineModel:
+    """Class-balanced logistic model on the standardized signals."""
     counts = class_counts(train)
     data = with_class_weights(standardized_signals(train, stats), counts)
     assembler = VectorAssembler(inputCols=[f"z_{c}" for c in SIGNAL_COLUMNS], outputCol="signal_vec")
@@ -200,11 +204,13 @@ def fit_signals_model(train: DataFrame, stats: dict[str, tuple[float, float]]) -
 
 
 def score_signals(df: DataFrame, model: PipelineModel, stats) -> DataFrame:
+    """Add ``psychology_score`` from the signals model."""
     out = model.transform(standardized_signals(df, stats)).withColumn("psychology_score", _positive("signal_prob"))
     return _drop_outputs(out, "signal").drop("signal_vec", *[f"z_{c}" for c in SIGNAL_COLUMNS])
 
 
 def signal_coefficients(model: PipelineModel) -> list[tuple[str, float]]:
+    """Coefficient per signal name, then the intercept."""
     lr = model.stages[-1]
     coefs = list(lr.coefficients.toArray())
     return [*zip(SIGNAL_COLUMNS, map(float, coefs)), ("intercept", float(lr.intercept))]
@@ -213,6 +219,7 @@ def signal_coefficients(model: PipelineModel) -> list[tuple[str, float]]:
 # ------------------------------------------------------------------ numeric
 
 def forest_stages() -> list:
+    """Indexers, one-hot encoders (unseen -> all zeros) and the assembler of the forest input."""
     return [
         StringIndexer(inputCols=["video_category_id", "country"], outputCols=["cat_idx", "country_idx"],
                       handleInvalid="keep", stringOrderType="alphabetAsc"),
@@ -273,6 +280,7 @@ def fit_calibrated_forest(train: DataFrame) -> CalibratedForest:
 
 
 def score_numeric(df: DataFrame, model: CalibratedForest) -> DataFrame:
+    """Add ``numeric_score``: the forest score through the averaged Platt sigmoids."""
     out = model.forest.transform(df).withColumn("__fs", _positive("forest_prob"))
     cal = [F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(a) * F.col("__fs") + F.lit(b))) for a, b in model.platt]
     avg = cal[0]
@@ -295,6 +303,7 @@ META_MAX_ITER = 100
 
 
 def fit_meta(oof: DataFrame) -> PipelineModel:
+    """Unweighted logistic model (C = 1) on the three base scores."""
     n = oof.count()
     assembler = VectorAssembler(inputCols=SCORE_COLUMNS, outputCol="meta_vec")
     lr = _lr("meta_vec", "meta", 1.0 / max(1, n), None, max_iter=META_MAX_ITER, tol=1e-9)
@@ -302,6 +311,7 @@ def fit_meta(oof: DataFrame) -> PipelineModel:
 
 
 def score_meta(df: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add ``final_probability`` from the meta model."""
     out = model.transform(df).withColumn("final_probability", _positive("meta_prob"))
     return _drop_outputs(out, "meta").drop("meta_vec")
 
@@ -325,6 +335,7 @@ class Bundle:
 
 
 def fit_base_models(train: DataFrame) -> BaseModels:
+    """The three base models of one training set."""
     stats = signal_stats(train)
     return BaseModels(fit_text_model(train), fit_calibrated_forest(train),
                       fit_signals_model(train, stats), stats)
@@ -343,6 +354,7 @@ def score_all(df: DataFrame, bundle: Bundle) -> DataFrame:
 
 
 def numeric_means(train: DataFrame) -> dict[str, float]:
+    """Mean of each numeric feature (fills missing serving values)."""
     row = train.agg(*[F.avg(c).alias(c) for c in NUMERIC_FEATURES]).first()
     return {c: float(row[c]) if row[c] is not None else 0.0 for c in NUMERIC_FEATURES}
 

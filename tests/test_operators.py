@@ -140,3 +140,15 @@ def test_first_per_key_ignores_partitioning(spark):
     a = first_per_key(df.repartition(1), ["k"], [F.col("o").desc()]).orderBy("k").collect()
     b = first_per_key(df.repartition(7), ["k"], [F.col("o").desc()]).orderBy("k").collect()
     assert a == b
+
+
+def test_dedup_trims_each_key_before_the_shuffle(spark):
+    """A hot key must not ship all of its rows: the plan limits each key to
+    one row per map task (partial WindowGroupLimit) before the exchange."""
+    rows = [("hot", i, "x") for i in range(3000)] + [(f"k{i}", i, "y") for i in range(100)]
+    df = spark.createDataFrame(rows, "k string, o int, s string").repartition(6)
+    out = first_per_key(df, ["k"], [F.col("o").desc()])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert out.count() == 101
+    assert out.where("k = 'hot'").first()["o"] == 2999
