@@ -8,11 +8,12 @@ that Catalyst prunes the scan to what a job uses.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.schema import SNAPSHOT_COLUMNS, SNAPSHOT_FIELDS
+from chartlake.schema import COUNTRY_CODES, SNAPSHOT_COLUMNS, SNAPSHOT_FIELDS
 
 
 def table_path(base: str, name: str) -> str:
@@ -40,7 +41,6 @@ def snapshot_scan(snapshots: DataFrame, countries: Sequence[str] | None = None)
 
     On a table partitioned by country the filter prunes whole partitions.
     """
-    from chartlake.schema import COUNTRY_CODES
     wanted = list(countries) if countries is not None else list(COUNTRY_CODES)
     return snapshots.where(F.col("video_trending_country").isin(wanted)).select(*SNAPSHOT_COLUMNS)
 
@@ -60,3 +60,23 @@ def read_lexicon(spark: SparkSession, base: str) -> DataFrame:
 def read_scoring_requests(spark: SparkSession, base: str) -> DataFrame:
     """Submitted scoring requests."""
     return read_table(spark, base, "scoring_requests")
+
+
+def union_country_tables(spark: SparkSession, paths_by_country: dict[str, str],
+                         fmt: str = "parquet") -> DataFrame:
+    """One snapshot frame from per-country tables, each row tagged with its
+    country (the tag replaces any stored country column).
+
+    Tables are aligned by column name; a column missing from one table is
+    null in its rows.  The union is lazy: no table is read until an action,
+    and a later filter on the country skips the other tables' scans.
+    """
+    frames = [spark.read.format(fmt).load(path).withColumn("video_trending_country", F.lit(code))
+              for code, path in sorted(paths_by_country.items())]
+    if not frames:
+        raise ValueError("no country tables given")
+    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    for name, _dtype in SNAPSHOT_FIELDS:
+        if name not in union.columns:
+            union = union.withColumn(name, F.lit(None))
+    return snapshots_from(union)

@@ -170,3 +170,21 @@ def test_csv_files_read_like_shards(spark, base, duck, tmp_path):
     shards = jobs.csv_union_scan(spark, base).drop("file_name", "shard", "record_no")
     assert files.count() == shards.count()
     assert files.exceptAll(shards).count() == 0 and shards.exceptAll(files).count() == 0
+
+
+def test_union_country_tables_tags_and_aligns(spark, base, tmp_path):
+    from chartlake.sources.tables import union_country_tables
+    snaps = read_snapshots(spark, base)
+    paths = {}
+    for code in ["IN", "US"]:
+        part = snaps.where(F.col("video_trending_country") == code).drop("video_trending_country")
+        if code == "US":
+            part = part.drop("channel_custom_url")
+        paths[code] = str(tmp_path / code)
+        part.write.parquet(paths[code])
+    got = union_country_tables(spark, paths)
+    assert got.columns == SNAPSHOT_COLUMNS
+    want = snaps.where(F.col("video_trending_country").isin("IN", "US")).count()
+    assert got.count() == want
+    assert got.where("video_trending_country = 'US' AND channel_custom_url IS NOT NULL").count() == 0
+    assert got.where("video_trending_country = 'IN'").count() == snaps.where("video_trending_country = 'IN'").count()
