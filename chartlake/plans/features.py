@@ -33,7 +33,7 @@ def lexicon_words(lexicon: DataFrame) -> dict[str, list[str]]:
 
     The lexicon is a fixed dimension table; more than
     :data:`MAX_LEXICON_WORDS` distinct entries is refused rather than pulled
-    to the driver.
+    to the Spark driver.
     """
     rows = (lexicon.select(F.lower(F.col("lexicon")).alias("lexicon"), "word").distinct()
             .limit(MAX_LEXICON_WORDS + 1).collect())
