@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 import string
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,3 +121,32 @@ def test_confidence_and_percent(spark):
     got = df.select(FM.confidence_bucket("p"), FM.percent_text("p")).collect()
     assert [r[0] for r in got] == ["Low", "Medium", "High", "Very high", "High"]
     assert got[4][1] == "45.12%"
+
+
+_ALPHABET = (
+    "abcXYZ019" + string.punctuation + " \t\n\r  　"
+    + "ताज़ा खबर आज५" + "தமிழ்செய்தி" + "తాజా" + "খবর" + "éÜçñß" + "😱🔥" + "_"
+)
+
+
+def _random_texts(n=400, seed=13):
+    rnd = random.Random(seed)
+    return [None] + ["".join(rnd.choice(_ALPHABET) for _ in range(rnd.randint(0, 40))) for _ in range(n)]
+
+
+def _py_clean_serving(s):
+    if s is None:
+        return ""
+    kept = "".join(ch for ch in s.lower()
+                   if unicodedata.category(ch)[0] in "LNM" or ch == "_" or ch.isspace())
+    return re.sub(r"\s+", " ", kept).strip()
+
+
+def test_cleaners_match_python_on_random_multiscript_text(spark):
+    texts = _random_texts()
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = df.select("i", X.clean_training("t").alias("a"), X.clean_serving("t").alias("b")).orderBy("i").collect()
+    for r in got:
+        t = texts[r.i]
+        assert r.a == _py_clean_training(t), (t, r.a)
+        assert r.b == _py_clean_serving(t), (t, r.b)
