@@ -83,7 +83,10 @@ def _word_rows(pattern: str, buckets: int):
             words = coded.dictionary
             codes = coded.indices.to_numpy()
             bucket = np.array([zlib.crc32(w) % buckets for w in words.cast(pa.binary()).to_pylist()], dtype=np.int64)
-            by_bucket = np.argsort(bucket, kind="stable")
+            # Frequent words first, else by alphabet: alike numbers and words pack well.
+            alphabet = np.empty(len(words), dtype=np.int64)
+            alphabet[pc.sort_indices(words).to_numpy()] = np.arange(len(words))
+            by_bucket = np.lexsort((alphabet, -np.bincount(codes, minlength=len(words)), bucket))
             rank = np.empty(len(words), dtype=np.int64)
             rank[by_bucket] = np.arange(len(words))
             codes = rank[codes]
