@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Text whose words are gathered before they are shuffled.
 BLOCK_BYTES = 8 << 20
 #: Distinct words that a task remembers; beyond it starts over.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -26,6 +26,8 @@ MAX_TERMS = 4_096
 PREFIXES = (4, 5, 6)
 NEIGHBOURS = 15
 BLOCK_EXAMPLES = 64
+#: Blocks searched before the others are held against what they gave.
+FIRST_BLOCKS = 8
 #: Similarity that the share of toxic examples without known terms brings in.
 PRIOR_WEIGHT = 0.3
 
@@ -94,24 +96,29 @@ class ExampleIndex:
         np.maximum.at(self.most, cell, self.weight)
         self.most = self.most.reshape(len(idf), self.blocks)
 
+    def _scores(self, terms: np.ndarray, query: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """Cosine of the query with every example of some blocks, 0 elsewhere."""
+        cell = (terms[:, None] * self.blocks + blocks[None, :]).ravel()
+        begin, size = self.cells[cell], self.cells[cell + 1] - self.cells[cell]
+        at = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+        weight = np.repeat(np.repeat(query, len(blocks)), size) * self.weight[at]
+        return np.bincount(self.example[at], weight, len(self.ids))
+
     def nearest(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nearest examples and their cosine; equal ones in order of id."""
         query = (1 + np.log(counts)) * self.idf[terms]
         query /= np.sqrt((query * query).sum())
         bound = query @ self.most[terms]
-        best, near = np.zeros(0, dtype=np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or (len(best) == NEIGHBOURS and bound[block] < near[-1] - 1e-12):
-                break
-            score = np.zeros(BLOCK_EXAMPLES)
-            for term, weight in zip(terms, query, strict=True):
-                a, b = self.cells[term * self.blocks + block:term * self.blocks + block + 2]
-                score[self.example[a:b] % BLOCK_EXAMPLES] += weight * self.weight[a:b]
-            hit = np.flatnonzero(score)
-            best, near = np.concatenate((best, hit + block * BLOCK_EXAMPLES)), np.concatenate((near, score[hit]))
-            order = np.lexsort((best, -near.round(12)))[:NEIGHBOURS]
-            best, near = best[order], near[order]
-        return best, near
+        order = np.argsort(-bound, kind="stable")
+        score = self._scores(terms, query, order[:FIRST_BLOCKS])
+        least = np.partition(score, -NEIGHBOURS)[-NEIGHBOURS] if len(score) > NEIGHBOURS else 0.0
+        rest = order[FIRST_BLOCKS:]
+        rest = rest[(bound[rest] > 0) & (bound[rest] >= least - 1e-9)]
+        if len(rest):
+            score += self._scores(terms, query, rest)
+        best = np.flatnonzero(score)
+        best = best[np.lexsort((best, -score[best].round(9)))[:NEIGHBOURS]]
+        return best, score[best]
 
 
 def _document_counts(vocabulary):

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text handled at once inside a task; a longer document is handled alone.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 #: Space, and tab to carriage return.
 WHITESPACE = bytes([32, 9, 10, 11, 12, 13])
