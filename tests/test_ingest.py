@@ -188,3 +188,12 @@ def test_union_country_tables_tags_and_aligns(spark, base, tmp_path):
     assert got.count() == want
     assert got.where("video_trending_country = 'US' AND channel_custom_url IS NOT NULL").count() == 0
     assert got.where("video_trending_country = 'IN'").count() == snaps.where("video_trending_country = 'IN'").count()
+
+
+def test_instants_need_a_full_date(spark):
+    from chartlake.plans.ingest import parse_instant
+
+    texts = ["2025-03-04T12:30:00Z", "12:30:00", "T12:30", "2025-03", "soon", None]
+    read = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select(
+        "i", parse_instant("t").cast("string").alias("at")).orderBy("i").collect()
+    assert [r["at"] for r in read] == ["2025-03-04 12:30:00", None, None, None, None, None]
