@@ -38,13 +38,16 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Compress numbers, one byte of all of them after the other."""
-    values = np.ascontiguousarray(values, dtype="<u4")
-    return zstandard.compress(values.view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
+    """Compress numbers, each of their four bytes apart from the others."""
+    planes = np.ascontiguousarray(values, dtype="<u4").view(np.uint8).reshape(-1, 4).T
+    parts = [zstandard.compress(plane.tobytes(), 9) for plane in planes]
+    return np.array([len(part) for part in parts], dtype="<u4").tobytes() + b"".join(parts)
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(4, -1)
+    ends = 16 + np.cumsum(np.frombuffer(data[:16], dtype="<u4"))
+    parts = [zstandard.decompress(data[a:b]) for a, b in zip([16, *ends[:-1]], ends, strict=True)]
+    planes = np.frombuffer(b"".join(parts), dtype=np.uint8).reshape(4, -1)
     return np.ascontiguousarray(planes.T).view("<u4").reshape(-1)
 
 
