@@ -84,10 +84,7 @@ def has_char(raw: Column | str, ch: str) -> Column:
 
 def any_substring(text: Column, words: Iterable[str]) -> Column:
     """1 when any word occurs anywhere in ``text`` ('now' hits 'know')."""
-    cond = F.lit(False)
-    for w in sorted(set(words)):
-        cond = cond | text.contains(w)
-    return cond.cast("int")
+    return _any_word(text, sorted(set(words)))
 
 
 def any_whole_word(text: Column, words: Iterable[str]) -> Column:
@@ -96,8 +93,13 @@ def any_whole_word(text: Column, words: Iterable[str]) -> Column:
     Multi-word entries ("just in") match as a phrase; script-neutral, so
     words holding combining marks match too.
     """
-    padded = F.concat(F.lit(" "), text, F.lit(" "))
-    cond = F.lit(False)
-    for w in sorted(set(words)):
-        cond = cond | padded.contains(f" {w} ")
-    return cond.cast("int")
+    return _any_word(F.concat(F.lit(" "), text, F.lit(" ")), [f" {w} " for w in sorted(set(words))])
+
+
+def _any_word(text: Column, words: list[str]) -> Column:
+    """1 when ``text`` holds any of the words, however many there are: they
+    form a balanced tree, whose depth grows with the logarithm of their number."""
+    terms = [text.contains(w) for w in words] or [F.lit(False)]
+    while len(terms) > 1:
+        terms = [a | b for a, b in zip(terms[::2], terms[1::2])] + terms[len(terms) // 2 * 2:]
+    return terms[0].cast("int")

@@ -389,10 +389,8 @@ def csv_union_scan(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------ learning
 
-#: Upper bound on indicator levels read to build one-hot columns.
-MAX_LEVELS = 10_000
-
-_TRAINED: dict[tuple[int, str], tuple[str, object]] = {}
+#: Bundles trained by this Spark application, by tables and their state.
+_TRAINED: dict[tuple, tuple[str, object]] = {}
 
 
 def _frame_parts(spark: SparkSession, base: str) -> DataFrame:
@@ -477,14 +475,14 @@ def signals_model(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _trained(spark: SparkSession, base: str):
-    """Train (once per session and tables) and save the bundle; returns
-    (bundle path, training result)."""
+    """Train (once per application and state of the tables) and save the
+    bundle; returns (bundle path, training result)."""
     from chartlake.plans import models as M
     from chartlake.session import new_output_dir
-    key = (id(spark), base)
+    key = (spark.sparkContext.applicationId, base, *[S.table_state(spark, base, t) for t in ("trending_snapshots", "keyword_lexicon")])
     if key not in _TRAINED:
         snap = _snap(spark, base)
-        rows = L.training_rows(snap)
+        rows = L.training_rows(snap, FE.FEATURE_SOURCES)
         stats = FE.training_statistics(rows)
         frame = materialize(FE.feature_frame(snap, _lex(spark, base), rows=rows, stats=stats), "feature_frame")
         result = M.train_stacked(frame, FE.stored_clip_bounds(stats))
@@ -537,25 +535,25 @@ def one_hot(spark: SparkSession, base: str) -> DataFrame:
     """Indicator columns of category and country for each request."""
     from pyspark.sql import functions as F
     from chartlake.plans import scoring as SC
-    rows = L.training_rows(_snap(spark, base))
+    rows = L.training_rows(_snap(spark, base), ["video_category_id"])
     levels = (rows.select(F.lit("cat").alias("f"), F.col("video_category_id").alias("v"))
               .unionByName(rows.select(F.lit("country").alias("f"), F.col("video_trending_country").alias("v")))
-              .where(F.col("v").isNotNull()).distinct().limit(MAX_LEVELS + 1).collect())
-    if len(levels) > MAX_LEVELS:
-        raise ValueError(f"more than {MAX_LEVELS} indicator levels")
+              .where(F.col("v").isNotNull()).distinct().collect())
     cats = sorted(r["v"] for r in levels if r["f"] == "cat")
     countries = sorted(r["v"] for r in levels if r["f"] == "country")
     return SC.one_hot(_requests(spark, base), cats, countries)
 
 
-def score_batch(spark: SparkSession, base: str) -> DataFrame:
+def score_batch(spark: SparkSession, base: str, bundle_path: str | None = None) -> DataFrame:
     """Whole scoring job: load the saved bundle, score every request, write
-    the scores keyed by request id and return them."""
+    the scores keyed by request id and return them.
+
+    Nothing is trained when ``bundle_path`` names a bundle that an earlier
+    training job saved."""
     from chartlake.plans import models as M
     from chartlake.plans import scoring as SC
     from chartlake.session import new_output_dir
-    path, _result = _trained(spark, base)
-    bundle = M.load_bundle(spark, path)
+    bundle = M.load_bundle(spark, bundle_path or _trained(spark, base)[0])
     scores = SC.score_requests(_requests(spark, base), FE.lexicon_words(_lex(spark, base)), bundle)
     out = new_output_dir(spark, "scores")
     scores.write.mode("error").parquet(out)
@@ -627,7 +625,6 @@ def _as_job(fn):
 
 
 for _name, _fn in list(globals().items()):
-    if (not _name.startswith("_") and callable(_fn) and getattr(_fn, "__module__", None) == __name__
-            and _name not in ("MAX_LEVELS",)):
+    if (not _name.startswith("_") and callable(_fn) and getattr(_fn, "__module__", None) == __name__):
         globals()[_name] = _as_job(_fn)
 del _name, _fn

@@ -5,6 +5,9 @@
 per key, so a key that holds a large share of the table ships one row per map
 partition, not all of its rows.  Every ordering ends in a full tie-break over
 the remaining columns, so the chosen row does not depend on partitioning.
+
+A caller that needs few columns names them: the others are dropped before the
+shuffle and Parquet never reads them.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.schema import COUNT_COLUMNS, COUNTRY_NAME_ORDER
+from chartlake.schema import COUNT_COLUMNS, COUNTRY_NAME_ORDER, NATURAL_KEY
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], ordering: Sequence[Column],
@@ -42,17 +45,25 @@ def country_name_rank(country: Column | str = "video_trending_country") -> Colum
     return F.when(pos > 0, pos).otherwise(F.lit(len(COUNTRY_NAME_ORDER) + 1))
 
 
-def first_appearance(snapshots: DataFrame) -> DataFrame:
+def _narrowed(snapshots: DataFrame, columns: Sequence[str] | None) -> DataFrame:
+    """The named columns, the natural key and the counts; all when ``None``."""
+    if columns is None:
+        return snapshots
+    wanted = {*NATURAL_KEY, *COUNT_COLUMNS, *columns}
+    return snapshots.select(*[c for c in snapshots.columns if c in wanted])
+
+
+def first_appearance(snapshots: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Each video's earliest chart row: earliest date, then country code, then
     higher views, likes, comments (nulls last); exact copies become one row."""
     order = [F.col("video_trending_date").asc_nulls_last(),
              F.col("video_trending_country").asc_nulls_last(), *counts_desc()]
-    return first_per_key(snapshots, ["video_id"], order)
+    return first_per_key(_narrowed(snapshots, columns), ["video_id"], order)
 
 
-def unique_videos(snapshots: DataFrame) -> DataFrame:
+def unique_videos(snapshots: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per video in export-file order: the chart first by country
     name, then the earliest date, then higher views, likes, comments."""
     order = [country_name_rank().asc(), F.col("video_trending_country").asc_nulls_last(),
              F.col("video_trending_date").asc_nulls_last(), *counts_desc()]
-    return first_per_key(snapshots, ["video_id"], order)
+    return first_per_key(_narrowed(snapshots, columns), ["video_id"], order)

@@ -2,9 +2,9 @@
 
 Inputs are long frames ``(group..., value)`` built once with
 :func:`chartlake.operators.quantiles.long_format`, so all series of a report
-come from one scan.  Per-group statistics are tiny; they are joined back to the
-data and Spark's adaptive execution broadcasts them at run time once their
-actual size is known.
+come from one scan.  Per-group statistics are stored before they are joined back:
+Spark then knows how small they are and broadcasts them, so raw values are never
+shuffled by group.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.operators.quantiles import wide_quantiles
+from chartlake.operators.quantiles import join_groups, wide_quantiles
+from chartlake.session import materialize
 
 
 def _finite(value: str):
@@ -43,15 +44,15 @@ def equal_width_histogram(df: DataFrame, keys: Sequence[str], value: str, bins:
         stats = data.agg(*stat_cols).withColumn("__all", F.lit(0))
     else:
         stats = data.groupBy(*keys).agg(*stat_cols)
-    stats = stats.withColumn("__w", (F.col("__max") - F.col("__min")) / F.lit(float(bins)))
+    stats = materialize(stats.withColumn("__w", (F.col("__max") - F.col("__min")) / F.lit(float(bins))), "histogram_ranges")
     bin_expr = F.when(F.col("__w") == 0, F.lit(0)).otherwise(
         F.least(F.floor((F.col("__x") - F.col("__min")) / F.col("__w")), F.lit(bins - 1))
     ).cast("int")
-    counts = (data.join(stats.select(*keys, "__min", "__w"), keys, "inner")
+    counts = (join_groups(data, stats.select(*keys, "__min", "__w"), keys)
               .groupBy(*keys, bin_expr.alias("bin")).agg(F.count(F.lit(1)).alias("__c")))
     grid = stats.select(*keys, "__min", "__max", "__w", "__n",
                         F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    out = grid.join(counts, [*keys, "bin"], "left")
+    out = join_groups(grid, counts, [*keys, "bin"], "left")
     start = F.col("__min") + F.col("bin") * F.col("__w")
     end = F.when(F.col("bin") == bins - 1, F.col("__max")).otherwise(
         F.col("__min") + (F.col("bin") + 1) * F.col("__w"))
@@ -71,16 +72,15 @@ def box_statistics(df: DataFrame, keys: Sequence[str], value: str,
     keys = list(keys)
     data = df.select(*keys, F.col(value).cast("double").alias("__x")).where(_finite("__x"))
     q = wide_quantiles(data, keys, "__x", {"q1": 0.25, "median": 0.5, "q3": 0.75}, accuracy)
-    q = q.withColumn("__iqr", F.col("q3") - F.col("q1")) \
-         .withColumn("__lo", F.col("q1") - 1.5 * F.col("__iqr")) \
-         .withColumn("__hi", F.col("q3") + 1.5 * F.col("__iqr"))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    q = materialize(q.withColumns({"__lo": F.col("q1") - reach, "__hi": F.col("q3") + reach}), "box_quartiles")
     inside = (F.col("__x") >= F.col("__lo")) & (F.col("__x") <= F.col("__hi"))
-    agg = (data.join(q.select(*keys, "__lo", "__hi"), keys, "inner")
+    agg = (join_groups(data, q.select(*keys, "__lo", "__hi"), keys)
            .groupBy(*keys).agg(
                F.min(F.when(inside, F.col("__x"))).alias("whisker_low"),
                F.max(F.when(inside, F.col("__x"))).alias("whisker_high"),
                F.sum(F.when(inside, 0).otherwise(1)).cast("bigint").alias("outliers")))
-    return q.join(agg, keys, "inner").select(
+    return join_groups(q, agg, keys).select(
         *keys, "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
@@ -94,7 +94,7 @@ def describe(df: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_
         F.when(F.count(F.lit(1)) >= 2, F.stddev_samp("__x")).alias("std"),
         F.min("__x").alias("min"), F.max("__x").alias("max"))
     q = wide_quantiles(data, keys, "__x", {"q25": 0.25, "q50": 0.5, "q75": 0.75}, accuracy)
-    return basic.join(q.drop("n"), keys, "left").select(
+    return join_groups(basic, q.drop("n"), keys, "left").select(
         *keys, "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 

@@ -7,7 +7,9 @@ task.  This operator is exact and bounded instead:
 1. One aggregate (partial, map-side combined) gives each group's count and a
    quantile sketch (``percentile_approx``).  The sketch's rank error is at most
    ``n / accuracy``, so it brackets each needed order statistic in a value
-   range that holds about ``8 n / accuracy`` rows.
+   range that holds about ``8 n / accuracy`` rows.  The brackets are stored: one
+   row per group and quantile, small enough for Spark to broadcast, so the raw
+   values are never shuffled by group.
 2. A second aggregate counts, per group and quantile, the values below the
    bracket and the frequency of each distinct value inside it.  Repeated values
    collapse map-side, so a value shared by millions of rows is one row.
@@ -16,34 +18,28 @@ task.  This operator is exact and bounded instead:
 
 If the bracket ever failed to hold the needed ranks the query raises instead of
 returning a wrong value.
-
-When every group is proven small (one count aggregate first), Spark's exact
-``percentile`` is used instead: its per-group buffer is then bounded by the
-checked size, and it needs one aggregation instead of several stages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlake.session import materialize
 
-#: Largest group (non-null values) whose exact quantiles may be computed in
-#: one aggregation buffer.
-BUFFER_LIMIT = 100_000
-
-#: Target number of values inside a bracket (about 8 n / accuracy); the
-#: sketch accuracy is raised for large groups to keep brackets near it.
-BRACKET_TARGET = 4_000_000
 
-#: Upper bound on the sketch accuracy (its buffer grows with it).
-MAX_ACCURACY = 1_000_000
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join one row per group to ``rows``; a null key is a group of its own."""
+    names = {k: f"__group_{k}" for k in keys}
+    same = [F.col(k).eqNullSafe(F.col(name)) for k, name in names.items()]
+    return rows.join(groups.withColumnsRenamed(names), reduce(lambda a, b: a & b, same), how).drop(*names.values())
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    accuracy: int = 10_000, buffer_limit: int = BUFFER_LIMIT) -> DataFrame:
+                    accuracy: int = 10_000) -> DataFrame:
     """Per group of ``keys`` and each ``p`` in ``probs``: the exact quantile of
     the non-null, non-NaN ``value`` (linear interpolation).
 
@@ -51,98 +47,56 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     A group whose values are all null gets a null quantile and ``n = 0``.
     """
     keys = list(keys)
-    probs = [float(p) for p in probs]
     v = F.col(value).cast("double")
     rows = df.select(*keys, F.when(~F.isnan(v), v).alias("__v"))
-    largest = rows.groupBy(*keys).agg(F.count("__v").alias("__n")).agg(F.max("__n")).first()[0]
-    if (largest or 0) <= buffer_limit:
-        return _buffered_quantiles(rows, keys, probs)
-    wanted = -(-8 * int(largest) // BRACKET_TARGET)
-    return _bracketed_quantiles(rows, keys, probs, max(accuracy, min(MAX_ACCURACY, wanted)))
-
-
-def _buffered_quantiles(rows: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:
-    """Exact quantiles of groups proven small, with ``percentile``."""
-    agg = rows.groupBy(*keys).agg(F.count("__v").alias("n"),
-                                  F.percentile("__v", F.array(*[F.lit(p) for p in probs])).alias("__q"))
-    none = F.array(*[F.lit(None).cast("double") for _ in probs])
-    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("prob"),
-                         F.coalesce(F.col("__q"), none).alias("quantile"))
-    return agg.select(*keys, "n", F.explode(pairs).alias("__p")).select(
-        *keys, F.col("__p.prob").alias("prob"),
-        F.when(F.col("n") > 0, F.col("__p.quantile")).alias("quantile"), "n")
-
-
-def _bracketed_quantiles(rows: DataFrame, keys: list[str], probs: list[float],
-                         accuracy: int) -> DataFrame:
-    """Exact quantiles through a sketch bracket (any group size)."""
-    eps = 1.0 / accuracy
-    margin = 4.0 * eps
-    data = rows.where(F.col("__v").isNotNull())
-
-    lo_probs = [max(0.0, p - margin) for p in probs]
-    hi_probs = [min(1.0, p + margin) for p in probs]
-    sketch = rows.groupBy(*keys).agg(
-        F.count("__v").alias("__n"),
-        F.min("__v").alias("__min"),
-        F.max("__v").alias("__max"),
-        F.percentile_approx("__v", lo_probs + hi_probs, accuracy).alias("__b"),
-    )
-    k = len(probs)
-    targets = sketch.select(
-        *keys, "__n",
-        F.explode(F.arrays_zip(
-            F.array(*[F.lit(p) for p in probs]).alias("p"),
-            F.array(*[F.lit(i) for i in range(k)]).alias("i"),
-        )).alias("__t"),
-        "__b", "__min", "__max",
-    )
-    # Small groups (at most 4 * accuracy values) take their whole range, so the
-    # bracket margin is always at least 16 ranks where the sketch is used.
-    small = F.col("__n") <= F.lit(16.0 / margin)
-    targets = targets.select(
-        *keys, "__n",
-        F.col("__t.p").alias("prob"),
-        F.when(small | (F.col("__t.p") - margin <= 0), F.col("__min"))
-         .otherwise(F.element_at("__b", F.col("__t.i") + 1)).alias("__lo"),
-        F.when(small | (F.col("__t.p") + margin >= 1), F.col("__max"))
-         .otherwise(F.element_at("__b", F.col("__t.i") + 1 + k)).alias("__hi"),
-    ).withColumn("__h", F.col("prob") * (F.col("__n") - 1)) \
-     .withColumn("__r0", F.floor("__h").cast("bigint")) \
-     .withColumn("__r1", F.least(F.col("__r0") + 1, F.col("__n") - 1))
-
-    meta = ["__n", "__h", "__r0", "__r1"]
-    joined = data.join(targets.select(*keys, "prob", "__lo", "__hi", *meta), keys, "inner")
-    side = (F.when(F.col("__v") < F.col("__lo"), F.lit(-1))
-            .when(F.col("__v") > F.col("__hi"), F.lit(1)).otherwise(F.lit(0)))
-    freq = joined.groupBy(
-        *keys, "prob", *meta, side.alias("__side"),
-        F.when(side == 0, F.col("__v")).alias("__bv"),
-    ).agg(F.count(F.lit(1)).alias("__c")).where(F.col("__side") <= 0)
-
-    # Running count: the rows below the bracket first, then each distinct
+    brackets = materialize(_brackets(rows, keys, [float(p) for p in probs], accuracy), "quantile_brackets")
+
+    joined = join_groups(rows.where(F.col("__v").isNotNull()), brackets.select(*keys, "prob", "__lo", "__hi"), keys)
+    freq = (joined.where(F.col("__v") <= F.col("__hi"))
+            .groupBy(*keys, "prob", F.when(F.col("__v") >= F.col("__lo"), F.col("__v")).alias("__bv"))
+            .agg(F.count(F.lit(1)).alias("__c")))
+    # Running count: the rows below the bracket (null) first, then each distinct
     # value inside it in ascending order.
-    w = Window.partitionBy(*keys, "prob").orderBy("__side", "__bv") \
-              .rowsBetween(Window.unboundedPreceding, 0)
-    freq = freq.withColumn("__cum", F.sum("__c").over(w))
-    inside = F.col("__side") == 0
-    picked = freq.groupBy(*keys, "prob", *meta).agg(
-        F.min(F.when(inside & (F.col("__cum") >= F.col("__r0") + 1), F.col("__bv"))).alias("__v0"),
-        F.min(F.when(inside & (F.col("__cum") >= F.col("__r1") + 1), F.col("__bv"))).alias("__v1"),
-        F.coalesce(F.sum(F.when(~inside, F.col("__c"))), F.lit(0)).alias("__below"),
-    )
-    # Groups with no values are carried through from the targets.
-    picked = targets.select(*keys, "prob", *meta).join(picked, [*keys, "prob", *meta], "left") \
-                    .fillna(0, subset=["__below"])
-    ok = (F.col("__below") <= F.col("__r0")) & (F.col("__v0").isNotNull()) & (F.col("__v1").isNotNull())
-    result = F.col("__v0") + (F.col("__h") - F.col("__r0")) * (F.col("__v1") - F.col("__v0"))
-    return picked.select(
+    order = Window.partitionBy(*keys, "prob").orderBy(F.col("__bv").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    counted = join_groups(freq.withColumn("__cum", F.sum("__c").over(order)),
+                          brackets.select(*keys, "prob", "__r0", "__r1"), [*keys, "prob"])
+
+    def at_rank(rank: str):
+        return F.min(F.when(F.col("__cum") > F.col(rank), F.col("__bv")))
+
+    picked = counted.groupBy(*keys, "prob").agg(
+        at_rank("__r0").alias("__v0"), at_rank("__r1").alias("__v1"),
+        F.coalesce(F.sum(F.when(F.col("__bv").isNull(), F.col("__c"))), F.lit(0)).alias("__below"))
+    # Groups without values have a bracket row only.
+    found = join_groups(brackets, picked, [*keys, "prob"], "left")
+    held = (F.col("__below") <= F.col("__r0")) & F.col("__v0").isNotNull() & F.col("__v1").isNotNull()
+    between = F.col("__v0") + (F.col("__h") - F.col("__r0")) * (F.col("__v1") - F.col("__v0"))
+    return found.select(
         *keys, "prob",
-        F.when(F.col("__n") == 0, F.lit(None).cast("double"))
-         .when(ok, result).otherwise(F.raise_error(F.lit("quantile bracket missed its rank"))
-                                     .cast("double")).alias("quantile"),
-        F.col("__n").alias("n"),
-    )
+        F.when(F.col("n") == 0, F.lit(None).cast("double")).when(held, between)
+         .otherwise(F.raise_error(F.lit("quantile bracket missed its rank")).cast("double")).alias("quantile"),
+        "n")
+
+
+def _brackets(rows: DataFrame, keys: list[str], probs: list[float], accuracy: int) -> DataFrame:
+    """Value range and ranks of every wanted order statistic."""
+    margin = 4.0 / accuracy
+    low, high = [max(0.0, p - margin) for p in probs], [min(1.0, p + margin) for p in probs]
+    sketch = rows.groupBy(*keys).agg(
+        F.count("__v").alias("n"), F.min("__v").alias("__min"), F.max("__v").alias("__max"),
+        F.percentile_approx("__v", low + high, accuracy).alias("__b"))
+    wanted = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(i + 1).alias("i")) for i, p in enumerate(probs)])
+    each = sketch.withColumn("__t", F.explode(wanted))
+    # Groups of at most 4 * accuracy values take their whole range, so the
+    # bracket margin is at least 16 ranks where the sketch is used.
+    whole, p, i = F.col("n") <= F.lit(16.0 / margin), F.col("__t.p"), F.col("__t.i")
+    return each.select(
+        *keys, "n", p.alias("prob"),
+        F.when(whole | (p - margin <= 0), F.col("__min")).otherwise(F.element_at("__b", i)).alias("__lo"),
+        F.when(whole | (p + margin >= 1), F.col("__max")).otherwise(F.element_at("__b", i + len(probs))).alias("__hi"),
+        (p * (F.col("n") - 1)).alias("__h"),
+    ).withColumn("__r0", F.floor("__h").cast("bigint")) \
+     .withColumn("__r1", F.least(F.col("__r0") + 1, F.col("n") - 1))
 
 
 def wide_quantiles(df: DataFrame, keys: Sequence[str], value: str,

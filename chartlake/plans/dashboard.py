@@ -9,6 +9,8 @@ end in ``orderBy(...).limit(k)``, which plans a bounded top-k per task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,14 +45,17 @@ def filter_options(snapshots: DataFrame) -> DataFrame:
             .distinct().orderBy("filter", "value"))
 
 
-def unique_videos(snapshots: DataFrame, country: str = ALL, category: str = ALL) -> DataFrame:
-    """One row per video after the filters, in export-file order."""
-    return _unique_videos(dashboard_filter(snapshots, country, category))
+def unique_videos(snapshots: DataFrame, country: str = ALL, category: str = ALL,
+                  columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per video after the filters, in export-file order.
+
+    With ``columns`` only these, the natural key and the counts are read."""
+    return _unique_videos(dashboard_filter(snapshots, country, category), columns)
 
 
 def kpi_cards(snapshots: DataFrame, country: str = ALL, category: str = ALL) -> DataFrame:
     """Unique videos, mean views and likes, distinct channel titles."""
-    u = unique_videos(snapshots, country, category)
+    u = unique_videos(snapshots, country, category, columns=["channel_title"])
     return u.agg(
         F.count(F.lit(1)).alias("trending_videos"),
         F.avg("video_view_count").alias("avg_views"),
@@ -76,7 +81,7 @@ def _ranked_counts(df: DataFrame, key: str, count_name: str) -> DataFrame:
 
 def category_counts(snapshots: DataFrame, country: str = ALL, category: str = ALL) -> DataFrame:
     """Unique videos per category, most first."""
-    return _ranked_counts(unique_videos(snapshots, country, category), "video_category_id", "videos")
+    return _ranked_counts(unique_videos(snapshots, country, category, columns=["video_category_id"]), "video_category_id", "videos")
 
 
 def category_counts_all(snapshots: DataFrame) -> DataFrame:
@@ -86,7 +91,7 @@ def category_counts_all(snapshots: DataFrame) -> DataFrame:
 
 def country_counts(snapshots: DataFrame, country: str = ALL, category: str = ALL) -> DataFrame:
     """Unique videos per country, each video counted in its first file's country."""
-    return _ranked_counts(unique_videos(snapshots, country, category), "video_trending_country", "videos")
+    return _ranked_counts(unique_videos(snapshots, country, category, columns=[]), "video_trending_country", "videos")
 
 
 def category_share(snapshots: DataFrame, country: str = ALL, category: str = ALL) -> DataFrame:
@@ -94,7 +99,7 @@ def category_share(snapshots: DataFrame, country: str = ALL, category: str = ALL
 
     The total is a scalar subquery, not an unpartitioned window.
     """
-    counts = unique_videos(snapshots, country, category).where(F.col("video_category_id").isNotNull()) \
+    counts = unique_videos(snapshots, country, category, columns=["video_category_id"]).where(F.col("video_category_id").isNotNull()) \
         .groupBy("video_category_id").agg(F.count(F.lit(1)).alias("videos"))
     total = counts.agg(F.sum("videos")).scalar()
     return counts.select("video_category_id", "videos",
@@ -126,7 +131,7 @@ def category_share_top8(snapshots: DataFrame, k: int = 8) -> DataFrame:
 def top_channels(snapshots: DataFrame, country: str = ALL, category: str = ALL,
                  k: int = 10, by: str = "channel_title") -> DataFrame:
     """The k channel titles with most unique videos (equal titles merge)."""
-    u = unique_videos(snapshots, country, category).where(F.col(by).isNotNull())
+    u = unique_videos(snapshots, country, category, columns=[by]).where(F.col(by).isNotNull())
     counts = u.groupBy(by).agg(F.count(F.lit(1)).alias("videos"))
     return _top_k(counts, by, "videos", k).orderBy("rank")
 
@@ -161,7 +166,7 @@ def category_country_matrix(snapshots: DataFrame) -> DataFrame:
 def views_histogram(snapshots: DataFrame, country: str = ALL, category: str = ALL,
                     bins: int = 40) -> DataFrame:
     """Equal-width distribution of views among unique videos."""
-    u = unique_videos(snapshots, country, category)
+    u = unique_videos(snapshots, country, category, columns=[])
     return equal_width_histogram(u, [], "video_view_count", bins, count_name="videos").orderBy("bin")
 
 
@@ -173,7 +178,7 @@ def views_likes_grid(snapshots: DataFrame, country: str = ALL, category: str = A
     non-empty cells are returned, so the result is bounded by
     countries x bins x bins.
     """
-    u = unique_videos(snapshots, country, category).where(
+    u = unique_videos(snapshots, country, category, columns=[]).where(
         F.col("video_view_count").isNotNull() & F.col("video_like_count").isNotNull()) \
         .select("video_trending_country", F.col("video_view_count").cast("double").alias("v"),
                 F.col("video_like_count").cast("double").alias("l"))

@@ -5,7 +5,7 @@ labelled against thresholds computed on those rows.  Features are row-local
 column expressions except two learned values (the 0.995 clip bounds of the
 per-video ratios), which are exact quantiles read back as scalar subqueries.
 Keyword lexicons are a small fixed dimension table; its words are read once
-(with a size check) to build the flag expressions.
+to build the flag expressions.
 """
 
 from __future__ import annotations
@@ -22,23 +22,22 @@ from chartlake.plans.labels import country_thresholds, labelled_training_rows, t
 from chartlake.schema import FEATURE_FRAME_COLUMNS, LEXICON_FLAGS, NUMERIC_FEATURES, SIGNAL_COLUMNS
 from chartlake.session import materialize, new_output_dir
 
-#: Upper bound on lexicon size accepted when building flag expressions.
-MAX_LEXICON_WORDS = 5_000
-
 CLIP_QUANTILE = 0.995
 
+#: Snapshot columns behind each family of features.
+RATIO_SOURCES = ["channel_view_count", "channel_subscriber_count", "channel_video_count"]
+NUMERIC_SOURCES = [*RATIO_SOURCES, "video_duration"]
+TEXT_SOURCES = ["video_title", "video_description", "video_tags", "channel_title"]
+FEATURE_SOURCES = [*NUMERIC_SOURCES, *TEXT_SOURCES, "video_category_id"]
+
 
 def lexicon_words(lexicon: DataFrame) -> dict[str, list[str]]:
     """Words of each lexicon (all languages together), read once.
 
-    The lexicon is a fixed dimension table; more than
-    :data:`MAX_LEXICON_WORDS` distinct entries is refused rather than pulled
-    to the Spark driver.
+    The lexicon is a dimension table that people write; it does not grow with
+    the snapshots.
     """
-    rows = (lexicon.select(F.lower(F.col("lexicon")).alias("lexicon"), "word").distinct()
-            .limit(MAX_LEXICON_WORDS + 1).collect())
-    if len(rows) > MAX_LEXICON_WORDS:
-        raise ValueError(f"lexicon holds more than {MAX_LEXICON_WORDS} words")
+    rows = lexicon.select(F.lower(F.col("lexicon")).alias("lexicon"), "word").distinct().collect()
     out: dict[str, list[str]] = {name: [] for name in LEXICON_FLAGS}
     for r in rows:
         if r["lexicon"] in out and r["word"]:
@@ -178,7 +177,7 @@ def numeric_training_rows(snapshots: DataFrame, labelled: bool = False,
     ``rows`` and ``stats`` may be given when already stored (training rows and
     their :func:`training_statistics`).
     """
-    rows = rows if rows is not None else training_rows(snapshots)
+    rows = rows if rows is not None else training_rows(snapshots, NUMERIC_SOURCES)
     stats = stats if stats is not None else training_statistics(rows)
     if labelled:
         rows = with_labels(rows, country_thresholds(medians_from(stats)))
@@ -188,6 +187,7 @@ def numeric_training_rows(snapshots: DataFrame, labelled: bool = False,
 def feature_rows(snapshots: DataFrame, lexicon_words_: dict[str, list[str]],
                  rows: DataFrame | None = None, stats: DataFrame | None = None) -> DataFrame:
     """Labelled training rows with all features (incomplete numeric rows dropped)."""
+    rows = rows if rows is not None else training_rows(snapshots, FEATURE_SOURCES)
     rows = complete_numeric(numeric_training_rows(snapshots, labelled=True, rows=rows, stats=stats))
     rows = with_clean_text(rows)
     rows = with_lexicon_flags(rows, lexicon_words_, whole_word=True)
@@ -226,13 +226,13 @@ def write_feature_table(spark: SparkSession, frame: DataFrame, path: str | None
 
 def channel_ratios(snapshots: DataFrame) -> DataFrame:
     """Per-video channel ratios of each training row."""
-    return with_ratios(training_rows(snapshots)).select(
+    return with_ratios(training_rows(snapshots, RATIO_SOURCES)).select(
         "video_id", "views_per_video", "subs_per_video", "views_per_subscriber", "engagement_efficiency")
 
 
 def clip_values_report(snapshots: DataFrame) -> DataFrame:
     """The two learned clip bounds (one row)."""
-    return clip_values(with_ratios(training_rows(snapshots)))
+    return clip_values(with_ratios(training_rows(snapshots, RATIO_SOURCES)))
 
 
 def clipped_ratios(snapshots: DataFrame) -> DataFrame:
@@ -249,7 +249,7 @@ def log_features(snapshots: DataFrame) -> DataFrame:
 
 def channel_buckets(snapshots: DataFrame) -> DataFrame:
     """Legacy flag and video-volume buckets (training and serving edges)."""
-    rows = training_rows(snapshots)
+    rows = training_rows(snapshots, RATIO_SOURCES)
     return rows.select(
         "video_id",
         N.legacy_channel("channel_video_count", "channel_subscriber_count").alias("legacy_channel"),
@@ -271,7 +271,7 @@ def describe_numeric(snapshots: DataFrame) -> DataFrame:
 
 def clean_text_report(snapshots: DataFrame) -> DataFrame:
     """The four text columns of each training row, cleaned for training."""
-    rows = with_clean_text(training_rows(snapshots))
+    rows = with_clean_text(training_rows(snapshots, TEXT_SOURCES))
     return rows.select("video_id", F.col("clean_title").alias("video_title"),
                        F.col("clean_description").alias("video_description"),
                        F.col("clean_tags").alias("video_tags"),
@@ -280,31 +280,31 @@ def clean_text_report(snapshots: DataFrame) -> DataFrame:
 
 def combined_text_report(snapshots: DataFrame) -> DataFrame:
     """The combined text of each training row."""
-    return with_clean_text(training_rows(snapshots)).select("video_id", "combined_text")
+    return with_clean_text(training_rows(snapshots, TEXT_SOURCES)).select("video_id", "combined_text")
 
 
 def lexicon_flags_report(snapshots: DataFrame, lexicon: DataFrame, whole_word: bool) -> DataFrame:
     """The four keyword flags of each training row (whole-word or substring)."""
-    rows = with_lexicon_flags(with_clean_text(training_rows(snapshots)), lexicon_words(lexicon), whole_word)
+    rows = with_lexicon_flags(with_clean_text(training_rows(snapshots, TEXT_SOURCES)), lexicon_words(lexicon), whole_word)
     return rows.select("video_id", *LEXICON_FLAGS.values())
 
 
 def title_signals(snapshots: DataFrame) -> DataFrame:
     """Digit, question-mark and exclamation flags of raw training titles."""
-    return with_title_signals(training_rows(snapshots)).select(
+    return with_title_signals(training_rows(snapshots, ["video_title"])).select(
         "video_id", "has_number_in_title", "has_question_mark", "has_exclamation")
 
 
 def title_desc_overlap(snapshots: DataFrame) -> DataFrame:
     """Share of each training title's distinct words found in its description."""
-    rows = with_clean_text(training_rows(snapshots))
+    rows = with_clean_text(training_rows(snapshots, TEXT_SOURCES))
     return rows.select("video_id", X.overlap_ratio("clean_title", "clean_description")
                        .alias("title_description_overlap_ratio"))
 
 
 def length_box_by_label(snapshots: DataFrame) -> DataFrame:
     """Box statistics of cleaned title and description lengths per label."""
-    rows = with_clean_text(labelled_training_rows(snapshots)).select(
+    rows = with_clean_text(labelled_training_rows(snapshots, TEXT_SOURCES)).select(
         "will_trend", F.char_length("clean_title").alias("title"),
         F.char_length("clean_description").alias("description"))
     long = long_format(rows, ["will_trend"], ["title", "description"], "field", "value")
@@ -313,7 +313,7 @@ def length_box_by_label(snapshots: DataFrame) -> DataFrame:
 
 def rate_by_signals(snapshots: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Videos and trend rate for every combination of the eight signals."""
-    rows = labelled_training_rows(snapshots)
+    rows = labelled_training_rows(snapshots, [*TEXT_SOURCES, *RATIO_SOURCES])
     rows = with_lexicon_flags(with_clean_text(rows), lexicon_words(lexicon), whole_word=False)
     rows = with_title_signals(rows).withColumn(
         "legacy_channel", N.legacy_channel("channel_video_count", "channel_subscriber_count"))

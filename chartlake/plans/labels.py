@@ -10,6 +10,8 @@ broadcast once the aggregate's real size is known.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from chartlake.operators.dedup import first_appearance
 from chartlake.operators.quantiles import exact_quantiles, long_format
 from chartlake.schema import (BASE_COUNTRY, BASE_VIEWS, SNAPSHOT_COLUMNS,
                               TRAINING_EXCLUDED_COUNTRY)
-from chartlake.session import materialize, new_output_dir
+from chartlake.session import materialize, new_output_dir, temporary_tables
 
 _MEDIAN_SOURCES = {
     "median_views": "video_view_count",
@@ -127,14 +129,17 @@ def with_written_back_labels(snapshots: DataFrame) -> DataFrame:
 
 def write_labelled_table(labelled: DataFrame, path: str) -> None:
     """Write a labelled snapshot table version, partitioned by country."""
-    (labelled.repartition("video_trending_country", "video_id")
+    (labelled
      .write.mode("error").partitionBy("video_trending_country").parquet(path))
 
 
 def label_writeback(spark: SparkSession, snapshots: DataFrame, path: str | None = None) -> DataFrame:
-    """Write the labelled table as a new version and read it back."""
+    """Write the labelled table as a new version and read it back.
+
+    The medians and thresholds stored on the way are deleted."""
     out = path or new_output_dir(spark, "snapshots_labelled")
-    write_labelled_table(with_written_back_labels(snapshots), out)
+    with temporary_tables(spark):
+        write_labelled_table(with_written_back_labels(snapshots), out)
     return spark.read.parquet(out).select(*SNAPSHOT_COLUMNS, "will_trend")
 
 
@@ -147,33 +152,32 @@ def label_job(spark: SparkSession, snapshots: DataFrame, path: str | None = None
             .agg(F.max("will_trend").cast("int").alias("will_trend")))
 
 
-def training_rows(snapshots: DataFrame, store: bool = True) -> DataFrame:
+def training_rows(snapshots: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """First appearance per video among rows outside the excluded country.
 
-    Stored once (``store``) because labels, clip bounds and features all
-    read these rows.
+    Stored once because labels, clip bounds and features all read these rows.
+    With ``columns`` only these, the natural key and the counts are kept.
     """
     kept = snapshots.where(F.col("video_trending_country") != TRAINING_EXCLUDED_COUNTRY)
-    rows = first_appearance(kept)
-    return materialize(rows, "training_rows") if store else rows
+    return materialize(first_appearance(kept, columns), "training_rows")
 
 
-def labelled_training_rows(snapshots: DataFrame, exact: bool = True) -> DataFrame:
+def labelled_training_rows(snapshots: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Training rows with labels from thresholds computed on those rows only."""
-    rows = training_rows(snapshots)
-    return with_labels(rows, stored_thresholds(rows, exact))
+    rows = training_rows(snapshots, columns)
+    return with_labels(rows, stored_thresholds(rows))
 
 
 def training_labels(snapshots: DataFrame) -> DataFrame:
     """One row per video: its training row's country, date and label."""
-    return labelled_training_rows(snapshots).select(
+    return labelled_training_rows(snapshots, []).select(
         "video_id", F.col("video_trending_country").alias("country"),
         "video_trending_date", "will_trend")
 
 
 def rate_by_category(snapshots: DataFrame) -> DataFrame:
     """Videos and trend rate per category on training labels, ascending."""
-    return (labelled_training_rows(snapshots).where(F.col("video_category_id").isNotNull())
+    return (labelled_training_rows(snapshots, ["video_category_id"]).where(F.col("video_category_id").isNotNull())
             .groupBy("video_category_id")
             .agg(F.count(F.lit(1)).alias("videos"), F.avg("will_trend").alias("trend_rate"))
             .orderBy("trend_rate", "video_category_id"))
@@ -181,7 +185,7 @@ def rate_by_category(snapshots: DataFrame) -> DataFrame:
 
 def class_balance(snapshots: DataFrame) -> DataFrame:
     """Count and share of each label value on training labels."""
-    counts = labelled_training_rows(snapshots).groupBy("will_trend") \
+    counts = labelled_training_rows(snapshots, []).groupBy("will_trend") \
         .agg(F.count(F.lit(1)).alias("videos"))
     total = counts.agg(F.sum("videos")).scalar()
     return counts.select("will_trend", "videos", (F.col("videos") / total).alias("share")) \
@@ -190,7 +194,7 @@ def class_balance(snapshots: DataFrame) -> DataFrame:
 
 def category_rate_by_country(snapshots: DataFrame) -> DataFrame:
     """Videos and trend rate per (category, country) on training labels."""
-    rows = labelled_training_rows(snapshots).where(F.col("video_category_id").isNotNull())
+    rows = labelled_training_rows(snapshots, ["video_category_id"]).where(F.col("video_category_id").isNotNull())
     return (rows.groupBy("video_category_id", F.col("video_trending_country").alias("country"))
             .agg(F.count(F.lit(1)).alias("videos"), F.avg("will_trend").alias("trend_rate"))
             .orderBy("video_category_id", "country"))

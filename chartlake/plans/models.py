@@ -56,8 +56,9 @@ FOREST_PARAMS = dict(numTrees=120, maxDepth=15, minInstancesPerNode=5,
 #: and more nodes are split per pass over the data.
 FOREST_EXECUTION = dict(maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
 
-#: Iteration budget of the text model (1,024 hashed features, L-BFGS).
-TEXT_MAX_ITER = 100
+#: Iterations that the text and meta models may take; they stop earlier once
+#: the loss no longer changes.
+MAX_ITER = 1000
 
 
 # ------------------------------------------------------------------ splits
@@ -163,7 +164,7 @@ def fit_text_model(train: DataFrame) -> PipelineModel:
     """Class-balanced logistic model on the hashed text vectors."""
     counts = class_counts(train)
     data = with_class_weights(train, counts)
-    lr = _lr("text_vec", "text", 1.0 / max(1, sum(counts)), "class_weight", max_iter=TEXT_MAX_ITER, tol=1e-6)
+    lr = _lr("text_vec", "text", 1.0 / max(1, sum(counts)), "class_weight", max_iter=MAX_ITER, tol=1e-6)
     return Pipeline(stages=[*text_featurizer(), lr]).fit(data)
 
 
@@ -296,17 +297,11 @@ def score_numeric(df: DataFrame, model: CalibratedForest) -> DataFrame:
 SCORE_COLUMNS = ["text_score", "numeric_score", "psychology_score"]
 
 
-#: Iteration budget of the meta model: its three inputs are strongly
-#: correlated probabilities, where L-BFGS approaches a very tight tolerance
-#: only slowly.
-META_MAX_ITER = 100
-
-
 def fit_meta(oof: DataFrame) -> PipelineModel:
     """Unweighted logistic model (C = 1) on the three base scores."""
     n = oof.count()
     assembler = VectorAssembler(inputCols=SCORE_COLUMNS, outputCol="meta_vec")
-    lr = _lr("meta_vec", "meta", 1.0 / max(1, n), None, max_iter=META_MAX_ITER, tol=1e-9)
+    lr = _lr("meta_vec", "meta", 1.0 / max(1, n), None, max_iter=MAX_ITER, tol=1e-9)
     return Pipeline(stages=[assembler, lr]).fit(oof)
 
 

@@ -26,6 +26,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def table_state(spark: SparkSession, base: str, name: str) -> tuple[int, int]:
+    """Bytes and time of the last change of a stored table."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(path).getLength(), fs.getFileStatus(path).getModificationTime()
+
+
 def snapshots_from(df: DataFrame) -> DataFrame:
     """The 28 snapshot columns in table order with their declared types."""
     return df.select(*[F.col(n).cast(t).alias(n) for n, t in SNAPSHOT_FIELDS])
@@ -63,15 +70,16 @@ def read_scoring_requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def union_country_tables(spark: SparkSession, paths_by_country: dict[str, str],
-                         fmt: str = "parquet") -> DataFrame:
+                         fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
     """One snapshot frame from per-country tables, each row tagged with its
     country (the tag replaces any stored country column).
 
     Tables are aligned by column name; a column missing from one table is
     null in its rows.  The union is lazy: no table is read until an action,
-    and a later filter on the country skips the other tables' scans.
+    and a later filter on the country skips the other tables' scans.  The reader
+    ``options`` apply to every table.
     """
-    frames = [spark.read.format(fmt).load(path).withColumn("video_trending_country", F.lit(code))
+    frames = [spark.read.format(fmt).options(**(options or {})).load(path).withColumn("video_trending_country", F.lit(code))
               for code, path in sorted(paths_by_country.items())]
     if not frames:
         raise ValueError("no country tables given")

@@ -36,12 +36,12 @@ def _numpy_quantile(values, p):
     return float(np.quantile(vals, p, method="linear"))
 
 
-@pytest.mark.parametrize("buffer_limit", [0, 1_000_000])
-def test_exact_quantiles_match_numpy(spark, buffer_limit):
+@pytest.mark.parametrize("accuracy", [200, 10_000])
+def test_exact_quantiles_match_numpy(spark, accuracy):
     rows = _skewed_rows()
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
     probs = [0.0, 0.25, 0.5, 0.75, 0.995, 1.0]
-    got = exact_quantiles(df, ["g"], "v", probs, accuracy=200, buffer_limit=buffer_limit).toPandas()
+    got = exact_quantiles(df, ["g"], "v", probs, accuracy=accuracy).toPandas()
     pdf = pd.DataFrame(rows, columns=["g", "v"])
     for g, part in pdf.groupby("g"):
         for p in probs:
