@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartlake.plans import dashboard as D
 from chartlake.plans import features as FE
 from chartlake.plans import labels as L
+from chartlake.plans import trends as T
 from chartlake.session import apply_conf, ensure_work_dir, materialize
 from chartlake.sources import tables as S
 
@@ -362,10 +363,15 @@ def late_landing_counts(spark: SparkSession, base: str) -> DataFrame:
     return I.late_landing_counts(_videos(spark, base))
 
 
-def payload_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Landed items set aside with their reasons (written to a quarantine folder)."""
+def payload_quarantine(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
+    """Landed items set aside with their reasons (written to a quarantine folder).
+
+    The other items are appended to the snapshot table at ``table_path``, by
+    default a new one."""
     from chartlake.plans import ingest as I
-    reasons, _accepted = I.payload_quarantine(spark, _videos(spark, base))
+    from chartlake.session import new_output_dir
+    reasons, accepted = I.payload_quarantine(spark, _videos(spark, base))
+    I.append_new_keys(spark, I.flatten_videos(accepted, _channels(spark, base)), table_path or new_output_dir(spark, "snapshots_accepted"))
     return reasons
 
 
@@ -613,6 +619,16 @@ def channel_chart_share(spark: SparkSession, base: str) -> DataFrame:
     return D.channel_chart_share(_snap(spark, base))
 
 
+def trend_decay(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of each video by days since its first chart day in a country."""
+    return T.trend_decay(_snap(spark, base))
+
+
+def country_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Videos that the charts of two countries share, and who charts them first."""
+    return T.country_overlap(_snap(spark, base))
+
+
 def _as_job(fn):
     """Run ``fn`` with the session settings jobs rely on (UTC instants, ANSI
     arithmetic, adaptive execution) and a resolved work folder."""

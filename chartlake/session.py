@@ -113,6 +113,12 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             remove_own_folder(spark, path)
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder or file exists in the store that ``path`` names."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run created."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

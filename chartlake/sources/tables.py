@@ -79,12 +79,24 @@ def union_country_tables(spark: SparkSession, paths_by_country: dict[str, str],
     and a later filter on the country skips the other tables' scans.  The reader
     ``options`` apply to every table.
     """
-    frames = [spark.read.format(fmt).options(**(options or {})).load(path).withColumn("video_trending_country", F.lit(code))
+    return snapshots_from(_tagged_union(spark, paths_by_country, fmt, options, "video_trending_country"))
+
+
+def _tagged_union(spark: SparkSession, paths_by_country: dict[str, str], fmt: str, options: dict[str, str] | None, tag: str) -> DataFrame:
+    """All tables by column name, with the country's code in column ``tag``."""
+    frames = [spark.read.format(fmt).options(**(options or {})).load(path).withColumn(tag, F.lit(code))
               for code, path in sorted(paths_by_country.items())]
     if not frames:
         raise ValueError("no country tables given")
     union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-    for name, _dtype in SNAPSHOT_FIELDS:
-        if name not in union.columns:
-            union = union.withColumn(name, F.lit(None))
-    return snapshots_from(union)
+    return union.withColumns({name: F.lit(None) for name in SNAPSHOT_COLUMNS if name not in union.columns})
+
+
+def import_country_tables(spark: SparkSession, paths_by_country: dict[str, str], path: str,
+                          fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """Move per-country tables into one new table at ``path``, partitioned by
+    ``country``, and read it back.  Stored values stay as they are."""
+    union = _tagged_union(spark, paths_by_country, fmt, options, "country")
+    rows = union.select(*[F.col(n).cast(t).alias(n) for n, t in SNAPSHOT_FIELDS], "country")
+    rows.write.mode("error").partitionBy("country").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*SNAPSHOT_COLUMNS, "country")

@@ -197,3 +197,24 @@ def test_instants_need_a_full_date(spark):
     read = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select(
         "i", parse_instant("t").cast("string").alias("at")).orderBy("i").collect()
     assert [r["at"] for r in read] == ["2025-03-04 12:30:00", None, None, None, None, None]
+
+
+def test_quarantine_job_ingests_the_other_items(spark, base, duck, tmp_path):
+    table = str(tmp_path / "accepted")
+    rejected = {r.landing_id for r in jobs.payload_quarantine(spark, base, table).collect()}
+    landed = duck.sql("SELECT landing_id, id, upper(trim(request_country)), run_date FROM video_payloads").fetchall()
+    want = {tuple(key) for landing_id, *key in landed if landing_id not in rejected}
+    rows = spark.read.parquet(table).select("video_id", "video_trending_country", "video_trending_date").collect()
+    assert len(rows) == len(want) and {tuple(r) for r in rows} == want
+
+
+def test_country_tables_keep_their_values(spark, tmp_path):
+    from chartlake.sources.tables import import_country_tables
+
+    # Made-up rows: a line break, an empty text and a column that one table lacks.
+    spark.createDataFrame([("v1", "a\nb", ""), ("v1", "a\nb", "")], "video_id string, video_title string, video_tags string").write.parquet(str(tmp_path / "IN"))
+    spark.createDataFrame([(" x ", "v2")], "video_title string, video_id string").write.parquet(str(tmp_path / "US"))
+    got = import_country_tables(spark, {"US": str(tmp_path / "US"), "IN": str(tmp_path / "IN")}, str(tmp_path / "all"))
+    assert got.columns == [*SNAPSHOT_COLUMNS, "country"]
+    rows = sorted((r.country, r.video_id, r.video_title, r.video_tags) for r in got.collect())
+    assert rows == [("IN", "v1", "a\nb", ""), ("IN", "v1", "a\nb", ""), ("US", "v2", " x ", None)]

@@ -31,6 +31,13 @@ def test_narrow_jobs_prune_the_scan(spark, base):
         "video_id", "video_trending_country", "video_view_count", "video_like_count", "video_comment_count"}
 
 
+def test_unique_video_figures_read_few_columns(spark, base):
+    key_and_counts = {"video_id", "video_trending_country", "video_trending_date",
+                      "video_view_count", "video_like_count", "video_comment_count"}
+    assert _scanned_columns(jobs.kpi_cards(spark, base)) == {*key_and_counts, "channel_title"}
+    assert _scanned_columns(jobs.training_labels(spark, base)) <= {*key_and_counts, "view_threshold", "like_threshold", "comment_threshold", "country"}
+
+
 def test_country_filter_reaches_the_scan(spark, base):
     plan = jobs.trending_timeline(spark, base, "IN")._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(video_trending_country,IN)" in plan

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from chartlake import jobs
-from chartlake.plans import dashboard_sql, features_sql, ingest_sql, labels_sql
+from chartlake.plans import dashboard_sql, features_sql, ingest_sql, labels_sql, trends_sql
 
 from compare import assert_same
 
@@ -53,6 +53,8 @@ CASES = {
     "cross_country_reach": (jobs.cross_country_reach, dashboard_sql.CROSS_COUNTRY_REACH_SQL),
     "category_rate_by_country": (jobs.category_rate_by_country, labels_sql.CATEGORY_RATE_BY_COUNTRY_SQL),
     "publish_to_trend_lag": (jobs.publish_to_trend_lag, dashboard_sql.PUBLISH_TO_TREND_LAG_SQL),
+    "trend_decay": (jobs.trend_decay, trends_sql.TREND_DECAY_SQL),
+    "country_overlap": (jobs.country_overlap, trends_sql.COUNTRY_OVERLAP_SQL),
     "channel_chart_share": (jobs.channel_chart_share, dashboard_sql.CHANNEL_CHART_SHARE_SQL),
 }
 
