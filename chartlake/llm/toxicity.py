@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.llm.words import Words, byte_table, hash_words, mix, text_bytes, text_chunks
+from chartlake.session import materialize
 
 #: At most so many labelled documents of either label are examples.
 MAX_EXAMPLES = 5_000
@@ -184,9 +185,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     chosen = [row for label in (0, 1) for row in known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES).collect()]
     if len(counts) < 2:
         return ToxicityModel(np.zeros(0, dtype=np.uint64), None, rate if counts else 0.5)
-    examples = texts.join(F.broadcast(spark.createDataFrame(chosen, "doc_id long, toxic int")), "doc_id").dropDuplicates(["doc_id"])
-    terms = (examples.mapInArrow(_term_counts, "term long, n long, toxic long").groupBy("term")
-             .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")))
+    examples = materialize(texts.join(F.broadcast(spark.createDataFrame(chosen, "doc_id long, toxic int")), "doc_id")
+                           .dropDuplicates(["doc_id"]), "examples")
+    terms = materialize(examples.mapInArrow(_term_counts, "term long, n long, toxic long").groupBy("term")
+                        .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")), "example-terms")
     share = sum(r["toxic"] for r in chosen) / len(chosen)
     gain = (F.when(F.col("toxic") > 0, F.col("toxic") * F.ln(F.col("toxic") / (F.col("n") * share))).otherwise(0.0)
             + F.when(F.col("toxic") < F.col("n"), (F.col("n") - F.col("toxic"))
