@@ -68,7 +68,8 @@ def _window_rows(shared):
     """Windows whose anchors pass the filter.
 
     Of equal windows in one chunk only the smallest document's is still open;
-    for the others the answer is known, and they travel by their document.
+    for the others the answer is known, and they travel by their document.  An
+    open window is its row's key; a known one stands in ``known``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,8 +90,8 @@ def _window_rows(shared):
                 known = docs != lowest
                 use = new | (known & np.concatenate(([True], (docs[1:] != docs[:-1]) | new[1:])))
                 key = np.where(known, docs * 2654435761 + 1, windows.view(np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x[use]) for x in (key, docs, windows.view(np.int64), known)], ["key", "doc_id", "window", "known"])
+                known_window = pa.array(windows.view(np.int64)[use], mask=~known[use])
+                yield pa.RecordBatch.from_arrays([pa.array(key[use]), pa.array(docs[use]), known_window], ["key", "doc_id", "known"])
 
     return run
 
@@ -151,10 +152,10 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         marked[row["slice"] * size // 8:(row["slice"] + 1) * size // 8] = row["bits"]
     shared = spark.sparkContext.broadcast(bytes(marked))
 
-    windows = texts.mapInArrow(_window_rows(shared), "key long, doc_id long, window long, known boolean")
+    windows = texts.mapInArrow(_window_rows(shared), "key long, doc_id long, known long")
     first = F.min("doc_id").over(Window.partitionBy("key"))
-    repeats = (windows.withColumn("first", first).where("known OR doc_id > first")
-               .groupBy(F.col("doc_id").alias("__cut_id")).agg(F.collect_list("window").alias("__windows")))
+    repeats = (windows.withColumn("first", first).where("known IS NOT NULL OR doc_id > first")
+               .groupBy(F.col("doc_id").alias("__cut_id")).agg(F.collect_list(F.coalesce("known", "key")).alias("__windows")))
     cut = _without()(F.col(text_col), F.col("__windows"))
     return (docs.join(repeats, docs[id_col].cast("long") == repeats["__cut_id"], "left").withColumn("__cut", cut)
             .withColumns({text_col: F.col("__cut.text"), "n_words": F.col("__cut.n_words"), "n_removed": F.col("__cut.n_removed")})
