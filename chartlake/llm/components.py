@@ -28,21 +28,25 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
     return tied.where("node != near").distinct()
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node has one link, to a node that has none of its own."""
+    ends = links.select(F.col("node").alias("id"), F.lit(1).alias("own")).union(links.select("near", F.lit(0)))
+    return ends.groupBy("id").agg(F.sum("own").alias("own"), F.min("own").alias("least")).where("own > 1 OR own = 1 AND least = 0").count() == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Component of every node that has a link.
 
     ``links`` has two columns of node ids in any order; loops, repeated and
     reversed links are fine, links with a null are ignored.  Returns ``node``
     and ``component``, the smallest node that can be reached.  Each step keeps
-    at most as many links as there were; steps stop when nothing changes.
+    at most as many links as there were; steps stop when every component is a
+    star around its smallest node.
     """
     one, two = links.columns
     links = links.select(F.col(one).alias("node"), F.col(two).alias("near")).where("node != near").distinct()
-    state = None
     while True:
         links = materialize(_star(_star(links, larger=True), larger=False), "components")
-        row = links.agg(F.count("*"), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()
-        if state == tuple(row):
+        if _all_stars(links):
             return links.select("node", F.col("near").alias("component")).union(
                 links.select(F.col("near").alias("node"), F.col("near").alias("component")).distinct())
-        state = tuple(row)

@@ -205,7 +205,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     groups = connected_components(links)
     more = materialize(_links_across(members, groups, sets, percent), "more-links")
     if not more.isEmpty():
-        groups = connected_components(links.union(more))
+        groups = connected_components(groups.union(more))
     return (rows.join(groups, rows.doc_id == groups.node, "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
