@@ -26,6 +26,8 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Long texts: few of them go to Python at once.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
@@ -125,16 +127,18 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` as a table in the shared work folder and read it back.
 
+    With ``keep`` the table outlives a :func:`temporary_tables` block.
+
     Cuts the lineage where a result is reused by several later plans: it is
     computed once, survives the loss of executors, and its stored size lets
     adaptive execution choose joins from real statistics.
     """
     spark = df.sparkSession
     path = new_output_dir(spark, name)
-    if _temporary.get() is not None:
+    if _temporary.get() is not None and not keep:
         _temporary.get().append(path)
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
