@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm import byte_bpe, decontamination, licenses, line_dedup, near_duplicates, sharding, substring_dedup, toxicity
-from chartlake.session import ensure_work_dir
+from chartlake.llm import byte_bpe, decontamination, licenses, line_dedup, near_duplicates, sharding, substring_dedup, toxicity, vector_search
+from chartlake.session import apply_conf, ensure_work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    apply_conf(spark)
     ensure_work_dir(spark, create=True)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -74,3 +75,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark question, with the share found."""
     return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the highest product for every twentieth vector id;
+    components count in whole 64ths."""
+    vectors = _table(spark, folder, "embeddings").withColumn("values", vector_search.whole_components("embedding", 64))
+    return vector_search.nearest_by_product(vectors, F.col("vec_id") % 20 == 0, 20)
