@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm import byte_bpe, decontamination, licenses, line_dedup, near_duplicates, sharding, substring_dedup, toxicity, vector_search
+from chartlake.llm import byte_bpe, decontamination, licenses, line_dedup, near_duplicates, sharding, substring_dedup, token_alignment, toxicity, vector_search
 from chartlake.session import apply_conf, ensure_work_dir
 
 
@@ -82,3 +82,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     components count in whole 64ths."""
     vectors = _table(spark, folder, "embeddings").withColumn("values", vector_search.whole_components("embedding", 64))
     return vector_search.nearest_by_product(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str, byte_level: str | None = None, pieces: str | None = None) -> DataFrame:
+    """Two tokenizers aligned over every document, with a digest of the aligned
+    groups.  The files default to two in the folder that TOKENIZER_DIR names."""
+    own = os.environ.get("TOKENIZER_DIR", "")
+    files = token_alignment.read_tokenizers(byte_level or os.path.join(own, "byte_bpe_50k.json"), pieces or os.path.join(own, "piece_bpe_32k.model"))
+    return token_alignment.align_tokenizers(_table(spark, folder, "documents"), files, groups=lambda text: F.sha2(text, 256)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
