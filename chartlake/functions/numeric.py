@@ -6,6 +6,8 @@ and never give infinity: a zero or null divisor gives null.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -74,18 +76,19 @@ ISO_DURATION = r"^P(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?)?$"
 
 
 def iso_duration_seconds(text: Column | str) -> Column:
-    """Seconds of an ISO-8601 duration text; null when absent or malformed.
+    """Seconds of an ISO-8601 duration text; null when absent, malformed or more
+    than a bigint holds.
 
     'P' alone and 'PT' without a component are malformed.
     """
     t = _col(text)
 
-    def part(i: int) -> Column:
-        return F.coalesce(F.regexp_extract(t, ISO_DURATION, i).try_cast("bigint"), F.lit(0))
+    def part(i: int, seconds: int) -> Column:
+        digits = F.regexp_extract(t, ISO_DURATION, i)
+        return F.try_multiply(F.when(digits == "", 0).otherwise(digits.try_cast("bigint")), F.lit(seconds).cast("bigint"))
 
     well_formed = t.rlike(ISO_DURATION) & (t != "P") & ~t.endswith("T")
-    seconds = part(1) * 86400 + part(2) * 3600 + part(3) * 60 + part(4)
-    return F.when(well_formed, seconds)
+    return F.when(well_formed, reduce(F.try_add, [part(1, 86400), part(2, 3600), part(3, 60), part(4, 1)]))
 
 
 #: A whole number written as text, optionally signed.

@@ -12,8 +12,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from chartlake.schema import COUNTRY_CODES, SNAPSHOT_COLUMNS, SNAPSHOT_FIELDS
+from chartlake.schema import COUNTRY_CODES, SNAPSHOT_COLUMNS, SNAPSHOT_FIELDS, SNAPSHOT_SCHEMA
 
 
 def table_path(base: str, name: str) -> str:
@@ -34,8 +35,17 @@ def table_state(spark: SparkSession, base: str, name: str) -> tuple[int, int]:
 
 
 def snapshots_from(df: DataFrame) -> DataFrame:
-    """The 28 snapshot columns in table order with their declared types."""
-    return df.select(*[F.col(n).cast(t).alias(n) for n, t in SNAPSHOT_FIELDS])
+    """The 28 snapshot columns in table order with their declared types; columns
+    that a table lacks are null."""
+    return df.select(*[(F.col(n) if n in df.columns else F.lit(None)).cast(t).alias(n) for n, t in SNAPSHOT_FIELDS])
+
+
+def read_stored_snapshots(spark: SparkSession, path: str, more: str = "") -> DataFrame:
+    """A snapshot table that a job keeps at ``path``, which may be empty.
+
+    Columns that it lacks are null.  ``more`` declares further columns."""
+    extra = StructType.fromDDL(more).fields if more else []
+    return spark.read.schema(StructType([*SNAPSHOT_SCHEMA.fields, *extra])).parquet(path)
 
 
 def read_snapshots(spark: SparkSession, base: str) -> DataFrame:
