@@ -375,16 +375,36 @@ def payload_quarantine(spark: SparkSession, base: str, table_path: str | None =
     return reasons
 
 
-def payload_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Whole ingest job: history plus new natural keys from the landings."""
+def payload_ingest(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
+    """Whole ingest job: history plus new natural keys from the landings.
+
+    They are appended to the table at ``table_path``; by default a new one."""
     from chartlake.plans import ingest as I
-    return I.payload_ingest(spark, _snap(spark, base), _videos(spark, base), _channels(spark, base))
+    return I.payload_ingest(spark, _snap(spark, base), _videos(spark, base), _channels(spark, base), table_path)
+
 
+def snapshot_upsert(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
+    """History merged with the landings, one row per natural key.
 
-def snapshot_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """History merged with the landings, one row per natural key."""
+    They are merged into the table at ``table_path``; by default a new one."""
     from chartlake.plans import ingest as I
-    return I.snapshot_upsert(spark, _snap(spark, base), _videos(spark, base), _channels(spark, base))
+    return I.snapshot_upsert(spark, _snap(spark, base), _videos(spark, base), _channels(spark, base), table_path)
+
+
+def daily_refresh(spark: SparkSession, base: str, table_path: str | None = None, quarantine_path: str | None = None,
+                  labelled_path: str | None = None) -> DataFrame:
+    """Whole daily run: valid landings into the snapshot table, the others into
+    quarantine, labels for the grown table, and a report per country.
+
+    A table that does not exist yet starts as the history.  All three tables are new
+    by default."""
+    from chartlake.plans.ingest import start_table
+    from chartlake.plans.refresh import daily_refresh as refresh
+    from chartlake.session import new_output_dir
+    table_path = table_path or new_output_dir(spark, "snapshots")
+    start_table(_snap(spark, base), table_path)
+    return refresh(spark, _videos(spark, base), _channels(spark, base), table_path, quarantine_path or new_output_dir(spark, "quarantine"),
+                   labelled_path or new_output_dir(spark, "snapshots_labelled"))
 
 
 def csv_union_scan(spark: SparkSession, base: str) -> DataFrame:
@@ -531,6 +551,12 @@ def score_features(spark: SparkSession, base: str) -> DataFrame:
     return SC.score_features(_requests(spark, base), FE.lexicon_words(_lex(spark, base)))
 
 
+def serving_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How far each input of the submitted videos has moved from the training videos."""
+    from chartlake.plans.drift import serving_drift as drift
+    return drift(_snap(spark, base), _requests(spark, base))
+
+
 def confidence_bucket(spark: SparkSession, base: str) -> DataFrame:
     """Confidence band and percent text of stand-in probabilities."""
     from chartlake.plans import scoring as SC

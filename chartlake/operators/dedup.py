@@ -53,11 +53,12 @@ def _narrowed(snapshots: DataFrame, columns: Sequence[str] | None) -> DataFrame:
     return snapshots.select(*[c for c in snapshots.columns if c in wanted])
 
 
-def first_appearance(snapshots: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def first_appearance(snapshots: DataFrame, columns: Sequence[str] | None = None, then: Sequence[Column] = ()) -> DataFrame:
     """Each video's earliest chart row: earliest date, then country code, then
-    higher views, likes, comments (nulls last); exact copies become one row."""
+    higher views, likes, comments (nulls last), then by ``then``; exact copies
+    become one row."""
     order = [F.col("video_trending_date").asc_nulls_last(),
-             F.col("video_trending_country").asc_nulls_last(), *counts_desc()]
+             F.col("video_trending_country").asc_nulls_last(), *counts_desc(), *then]
     return first_per_key(_narrowed(snapshots, columns), ["video_id"], order)
 
 
