@@ -580,18 +580,46 @@ def score_batch(spark: SparkSession, base: str, bundle_path: str | None = None)
     """Whole scoring job: load the saved bundle, score every request, write
     the scores keyed by request id and return them.
 
-    Nothing is trained when ``bundle_path`` names a bundle that an earlier
-    training job saved."""
+    The bundle is the one at ``bundle_path``, else the one that :func:`retrain_job`
+    promoted for these tables; only without either is one trained."""
     from chartlake.plans import models as M
+    from chartlake.plans import retraining as R
     from chartlake.plans import scoring as SC
     from chartlake.session import new_output_dir
-    bundle = M.load_bundle(spark, bundle_path or _trained(spark, base)[0])
-    scores = SC.score_requests(_requests(spark, base), FE.lexicon_words(_lex(spark, base)), bundle)
+    path = bundle_path or R.promoted_bundle(spark, _promotions(spark), base) or _trained(spark, base)[0]
+    scores = SC.score_requests(_requests(spark, base), FE.lexicon_words(_lex(spark, base)), M.load_bundle(spark, path))
     out = new_output_dir(spark, "scores")
     scores.write.mode("error").parquet(out)
     return spark.read.parquet(out)
 
 
+def _promotions(spark: SparkSession) -> str:
+    return f"{ensure_work_dir(spark).rstrip('/')}/promoted_models"
+
+
+def retrain_job(spark: SparkSession, base: str, current_path: str | None = None, eval_from: str | None = None) -> DataFrame:
+    """Whole retraining job: a candidate bundle from newer videos against the current
+    one, on videos neither has seen.  The better one is promoted: :func:`score_batch`
+    loads it next.
+
+    Without ``current_path`` the current bundle is trained too, on videos up to three
+    months before ``eval_from`` (by default the first day of the latest quarter)."""
+    from chartlake.plans import retraining as R
+    from chartlake.session import new_output_dir
+    rows = R.dated_feature_rows(_snap(spark, base), _lex(spark, base))
+    return R.retrain(rows, current_path, new_output_dir(spark, "bundle_current"), new_output_dir(spark, "bundle_candidate"),
+                     _promotions(spark), base, eval_from)
+
+
+def feature_importance(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """How much the AUC on the test part falls when one model input is shuffled."""
+    from pyspark.sql import functions as F
+    from chartlake.plans import models as M
+    from chartlake.plans.importance import feature_importance as importance
+    _path, result = _trained(spark, base)
+    return importance(M.with_split(result.frame).where(F.col("part") == "test").drop("part"), result.bundle, seed)
+
+
 def model_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Final probabilities of the requests from the in-memory and the
     reloaded bundle, side by side."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.operators.dedup import first_appearance
@@ -152,14 +152,15 @@ def label_job(spark: SparkSession, snapshots: DataFrame, path: str | None = None
             .agg(F.max("will_trend").cast("int").alias("will_trend")))
 
 
-def training_rows(snapshots: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def training_rows(snapshots: DataFrame, columns: Sequence[str] | None = None, then: Sequence[Column] = ()) -> DataFrame:
     """First appearance per video among rows outside the excluded country.
 
     Stored once because labels, clip bounds and features all read these rows.
-    With ``columns`` only these, the natural key and the counts are kept.
+    With ``columns`` only these, the natural key and the counts are kept.  ``then``
+    orders rows that :func:`first_appearance` leaves tied.
     """
     kept = snapshots.where(F.col("video_trending_country") != TRAINING_EXCLUDED_COUNTRY)
-    return materialize(first_appearance(kept, columns), "training_rows")
+    return materialize(first_appearance(kept, columns, then), "training_rows")
 
 
 def labelled_training_rows(snapshots: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

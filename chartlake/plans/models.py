@@ -23,9 +23,12 @@ parameter table.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -37,6 +40,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions import text as X
 from chartlake.schema import NUMERIC_FEATURES, SIGNAL_COLUMNS
+from chartlake.session import materialize
 
 TEST_SALT = "test-split"
 CALIBRATION_SALT = "calibration-split"
@@ -56,8 +60,8 @@ FOREST_PARAMS = dict(numTrees=120, maxDepth=15, minInstancesPerNode=5,
 #: and more nodes are split per pass over the data.
 FOREST_EXECUTION = dict(maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
 
-#: Iterations that the text and meta models may take; they stop earlier once
-#: the loss no longer changes.
+#: Iterations that the text model may take; it stops earlier once the loss no
+#: longer changes.
 MAX_ITER = 1000
 
 
@@ -231,26 +235,53 @@ def forest_stages() -> list:
     ]
 
 
+def fit_logistic(rows: DataFrame, features: list[str], target: Column, penalty: float) -> list[float]:
+    """Coefficients, then the intercept, of a logistic model with few features.
+
+    Minimizes the summed cross-entropy against ``target`` (0 to 1) plus
+    ``penalty / 2`` times the squared coefficients, by Newton steps; each step is one
+    small aggregate over ``rows``.  A step that does not lower the loss is halved.
+    """
+    size = len(features) + 1
+    x = [*[F.col(name).cast("double") for name in features], F.lit(1.0)]
+    ridge = np.array([penalty] * len(features) + [0.0])
+    best, step, least = np.zeros(size), np.zeros(size), math.inf
+    for _ in range(100):
+        beta = best + step
+        z = reduce(lambda total, part: total + part, [F.lit(float(b)) * v for b, v in zip(beta, x, strict=True)])
+        p = 1 / (1 + F.exp(-z))
+        loss = F.greatest(z, F.lit(0.0)) - z * target + F.log1p(F.exp(-F.abs(z)))
+        sums = [loss, *[(p - target) * v for v in x], *[p * (1 - p) * x[i] * x[j] for i in range(size) for j in range(i + 1)]]
+        found = [value or 0.0 for value in rows.agg(*[F.sum(c).alias(f"s{i}") for i, c in enumerate(sums)]).first()]
+        now = found[0] + (ridge * beta * beta).sum() / 2
+        if now > least + 1e-12 * abs(least):
+            step /= 2
+            continue
+        done, best, least = least - now <= 1e-13 * abs(now), beta, now
+        curve = np.zeros((size, size))
+        curve[np.tril_indices(size)] = found[1 + size:]
+        curve = curve + np.tril(curve, -1).T + np.diag(ridge)
+        step = -np.linalg.lstsq(curve, np.array(found[1:1 + size]) + ridge * beta, rcond=1e-12)[0]
+        if done or np.abs(step).max() < 1e-10:
+            break
+    return best.tolist()
+
+
+def logistic(coefficients: list[float], features: list[str]) -> Column:
+    """Probability by a model of :func:`fit_logistic`."""
+    z = reduce(lambda total, part: total + part, [F.lit(b) * F.col(name) for b, name in zip(coefficients, features, strict=False)], F.lit(coefficients[-1]))
+    return 1 / (1 + F.exp(-z))
+
+
 def fit_platt(scores: DataFrame, score_col: str, label: str = "will_trend") -> tuple[float, float]:
     """Sigmoid calibration: a, b minimizing the cross-entropy of
     1 / (1 + exp(a * s + b)) against smoothed targets (positives
     (N+ + 1) / (N+ + 2), negatives 1 / (N- + 2)), unregularized.
-
-    Soft targets are expressed by doubling each row into a positive and a
-    negative row weighted t and 1 - t.
     """
     neg, pos = class_counts(scores, label)
-    t_pos, t_neg = (pos + 1.0) / (pos + 2.0), 1.0 / (neg + 2.0)
-    t = F.when(F.col(label) == 1, F.lit(t_pos)).otherwise(F.lit(t_neg))
-    doubled = scores.select(F.col(score_col).cast("double").alias("s"), t.alias("t")).where(F.col("s").isNotNull()) \
-        .select("s", F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("t").alias("w")),
-                                       F.struct(F.lit(0.0).alias("label"), (1 - F.col("t")).alias("w")))).alias("p")) \
-        .select("s", "p.label", "p.w")
-    vec = VectorAssembler(inputCols=["s"], outputCol="platt_vec").transform(doubled)
-    lr = LogisticRegression(featuresCol="platt_vec", labelCol="label", weightCol="w", regParam=0.0,
-                            standardization=False, maxIter=1000, tol=1e-12)
-    m = lr.fit(vec)
-    return -float(m.coefficients[0]), -float(m.intercept)
+    target = F.when(F.col(label) == 1, F.lit((pos + 1.0) / (pos + 2.0))).otherwise(F.lit(1.0 / (neg + 2.0)))
+    slope, intercept = fit_logistic(scores.where(F.col(score_col).isNotNull()), [score_col], target, 0.0)
+    return -slope, -intercept
 
 
 @dataclass
@@ -297,18 +328,15 @@ def score_numeric(df: DataFrame, model: CalibratedForest) -> DataFrame:
 SCORE_COLUMNS = ["text_score", "numeric_score", "psychology_score"]
 
 
-def fit_meta(oof: DataFrame) -> PipelineModel:
-    """Unweighted logistic model (C = 1) on the three base scores."""
-    n = oof.count()
-    assembler = VectorAssembler(inputCols=SCORE_COLUMNS, outputCol="meta_vec")
-    lr = _lr("meta_vec", "meta", 1.0 / max(1, n), None, max_iter=MAX_ITER, tol=1e-9)
-    return Pipeline(stages=[assembler, lr]).fit(oof)
+def fit_meta(oof: DataFrame) -> list[float]:
+    """Unweighted logistic model (C = 1) on the three base scores: their
+    coefficients, then the intercept."""
+    return fit_logistic(oof, SCORE_COLUMNS, F.col("label"), 1.0)
 
 
-def score_meta(df: DataFrame, model: PipelineModel) -> DataFrame:
+def score_meta(df: DataFrame, meta: list[float]) -> DataFrame:
     """Add ``final_probability`` from the meta model."""
-    out = model.transform(df).withColumn("final_probability", _positive("meta_prob"))
-    return _drop_outputs(out, "meta").drop("meta_vec")
+    return df.withColumn("final_probability", logistic(meta, SCORE_COLUMNS))
 
 
 # ------------------------------------------------------------------ bundle
@@ -324,9 +352,10 @@ class BaseModels:
 @dataclass
 class Bundle:
     base: BaseModels
-    meta: PipelineModel | None
+    meta: list[float]
     clip: tuple[float, float]
     impute: dict[str, float]
+    train_rows: int
 
 
 def fit_base_models(train: DataFrame) -> BaseModels:
@@ -359,8 +388,8 @@ def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> None:
     bundle.base.text.write().save(f"{path}/text")
     bundle.base.numeric.forest.write().save(f"{path}/forest")
     bundle.base.signals.write().save(f"{path}/signals")
-    bundle.meta.write().save(f"{path}/meta")
-    params = [("clip.q_vpv", bundle.clip[0]), ("clip.q_spv", bundle.clip[1])]
+    params = [("train_rows", float(bundle.train_rows)), *[(f"meta.{i}", value) for i, value in enumerate(bundle.meta)]]
+    params += [("clip.q_vpv", bundle.clip[0]), ("clip.q_spv", bundle.clip[1])]
     params += [(f"platt.{i}.a", a) for i, (a, _b) in enumerate(bundle.base.numeric.platt)]
     params += [(f"platt.{i}.b", b) for i, (_a, b) in enumerate(bundle.base.numeric.platt)]
     params += [(f"signal.mean.{c}", m) for c, (m, _d) in bundle.base.signal_stats.items()]
@@ -379,8 +408,8 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
     base = BaseModels(PipelineModel.load(f"{path}/text"),
                       CalibratedForest(PipelineModel.load(f"{path}/forest"), platt),
                       PipelineModel.load(f"{path}/signals"), stats)
-    return Bundle(base, PipelineModel.load(f"{path}/meta"), (p["clip.q_vpv"], p["clip.q_spv"]),
-                  {c: p[f"impute.{c}"] for c in NUMERIC_FEATURES})
+    return Bundle(base, [p[f"meta.{i}"] for i in range(len(SCORE_COLUMNS) + 1)], (p["clip.q_vpv"], p["clip.q_spv"]),
+                  {c: p[f"impute.{c}"] for c in NUMERIC_FEATURES}, int(p["train_rows"]))
 
 
 # ------------------------------------------------------------------ evaluation
@@ -410,38 +439,43 @@ class TrainingResult:
     test_scores: DataFrame
     train_rows: int
     test_rows: int
+    frame: DataFrame
 
 
-def train_stacked(frame: DataFrame, clip: tuple[float, float], folds: int = 2,
-                  parallelism: int = 3) -> TrainingResult:
-    """Fit the base models on the training part, out-of-fold base scores for
-    the meta model, the meta model, and score the test part.
+STACK_COLUMNS = ["video_id", "part", "will_trend", "label", *SCORE_COLUMNS]
 
-    The base-model sets (whole training part and one per fold) are
-    independent; up to ``parallelism`` of them are fitted at once, as
-    concurrent Spark jobs.
+
+def with_stack_fold(rows: DataFrame, folds: int) -> DataFrame:
+    """Add ``stack_fold``, from a hash of the video id."""
+    return rows.withColumn("stack_fold", F.floor(hash_unit("video_id", STACK_FOLD_SALT) * folds).cast("int"))
+
+
+def fit_stacked(train: DataFrame, clip: tuple[float, float], folds: int = 2, parallelism: int = 3) -> tuple[Bundle, DataFrame]:
+    """Fit the base models on all of ``train`` and the meta model on out-of-fold scores:
+    a row's scores for it come from models that were fitted without the row's fold.
+
+    ``train`` has the model inputs (:func:`with_model_inputs`).  The sets of base models
+    (all rows, and one without each fold) are independent; up to ``parallelism`` of them
+    are fitted at once, as concurrent Spark jobs.  Returns the bundle and the stored
+    out-of-fold scores.
     """
+    rows = with_stack_fold(train, folds).persist()
+    try:
+        fit_sets = [rows, *[rows.where(F.col("stack_fold") != k) for k in range(folds)]]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            base, *others = pool.map(fit_base_models, fit_sets)
+        scored = [score_base(rows.where(F.col("stack_fold") == k), models) for k, models in enumerate(others)]
+        kept = [c for c in STACK_COLUMNS if c in rows.columns or c in SCORE_COLUMNS]
+        oof = materialize(reduce(lambda a, b: a.unionByName(b), [s.select(*kept) for s in scored]), "fold_scores")
+        return Bundle(base, fit_meta(oof), clip, numeric_means(rows), oof.count()), oof
+    finally:
+        rows.unpersist()
+
+
+def train_stacked(frame: DataFrame, clip: tuple[float, float], folds: int = 2,
+                  parallelism: int = 3) -> TrainingResult:
+    """Fit all models on the training part of the stored ``frame`` and score its test part."""
     data = with_model_inputs(with_split(frame))
-    train = data.where(F.col("part") == "train").persist()
-    test = data.where(F.col("part") == "test")
-    fold = F.floor(hash_unit("video_id", STACK_FOLD_SALT) * folds).cast("int")
-    train_f = train.withColumn("stack_fold", fold)
-    fit_sets = [train] + [train_f.where(F.col("stack_fold") != k).drop("stack_fold") for k in range(folds)]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fitted = list(pool.map(fit_base_models, fit_sets))
-    base = fitted[0]
-    oof_parts = []
-    for k in range(folds):
-        oof_parts.append(score_base(train_f.where(F.col("stack_fold") == k).drop("stack_fold"), fitted[k + 1]))
-    oof = oof_parts[0]
-    for p in oof_parts[1:]:
-        oof = oof.unionByName(p)
-    keep = ["video_id", "part", "will_trend", "label", *SCORE_COLUMNS]
-    oof = oof.select(*keep).persist()
-    meta = fit_meta(oof)
-    test_scored = score_base(test, base).select(*keep)
-    bundle = Bundle(base, meta, clip, numeric_means(train))
-    stack = oof.unionByName(test_scored)
-    test_final = score_meta(test_scored, meta)
-    n_train, n_test = train.count(), test.count()
-    return TrainingResult(bundle, stack, test_final, n_train, n_test)
+    bundle, oof = fit_stacked(data.where(F.col("part") == "train"), clip, folds, parallelism)
+    test = materialize(score_base(data.where(F.col("part") == "test"), bundle.base).select(*STACK_COLUMNS), "test_scores")
+    return TrainingResult(bundle, oof.unionByName(test), score_meta(test, bundle.meta), bundle.train_rows, test.count(), frame)
