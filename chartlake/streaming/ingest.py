@@ -17,20 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.operators.dedup import first_per_key
-from chartlake.plans.ingest import flatten_videos, normalized_country
-from chartlake.schema import NATURAL_KEY, SNAPSHOT_COLUMNS, SNAPSHOT_FIELDS
-from chartlake.sources.landing import stream_video_items
+from chartlake.plans.ingest import flatten_videos, normalized_country, write_table
+from chartlake.schema import NATURAL_KEY, SNAPSHOT_COLUMNS
+from chartlake.session import folder_exists
+from chartlake.sources.landing import stream_channel_items, stream_video_items
+from chartlake.sources.tables import read_stored_snapshots
 
 #: Columns of the streamed table: the landing id, then the snapshot columns.
 STREAM_TABLE_COLUMNS = ["landing_id", *SNAPSHOT_COLUMNS]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def earliest_per_key(flat: DataFrame) -> DataFrame:
     """The earliest-landed flattened item per natural key (then lowest landing id)."""
     order = [F.col("landed_at").asc(), F.col("landing_id").asc()]
@@ -41,16 +37,13 @@ def append_batch(batch: DataFrame, channels: DataFrame, table_path: str) -> None
     """Append a micro-batch's new natural keys to the table."""
     spark = batch.sparkSession
     fresh = earliest_per_key(flatten_videos(batch, channels)).select(*STREAM_TABLE_COLUMNS)
-    if _exists(spark, table_path):
+    if folder_exists(spark, table_path):
         bounds = batch.agg(F.min("run_date").alias("lo"), F.max("run_date").alias("hi")).first()
         if bounds["lo"] is None:
             return
-        existing = (spark.read.parquet(table_path)
-                    .where(F.col("video_trending_date").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
-                    .select(*NATURAL_KEY))
-        fresh = fresh.join(existing, NATURAL_KEY, "left_anti")
-    (fresh.repartition("video_trending_country", "video_id").write.mode("append")
-     .partitionBy("video_trending_country").parquet(table_path))
+        existing = read_stored_snapshots(spark, table_path).where(F.col("video_trending_date").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+        fresh = fresh.join(existing.select(*NATURAL_KEY), NATURAL_KEY, "left_anti")
+    write_table(fresh, table_path, ["video_trending_country"], mode="append")
 
 
 def start_ingest_stream(spark: SparkSession, landing_path: str, channels: DataFrame,
@@ -67,11 +60,39 @@ def start_ingest_stream(spark: SparkSession, landing_path: str, channels: DataFr
     return writer.start()
 
 
+def start_paired_ingest_stream(spark: SparkSession, video_path: str, channel_path: str, table_path: str, checkpoint_path: str,
+                               fmt: str = "parquet", lateness: str = "7 days", wait: str = "1 day", available_now: bool = True) -> StreamingQuery:
+    """Ingest videos and channels that both arrive as streams, in any order.
+
+    A video waits in the stream's state for the channel item of its run.  It is appended
+    as soon as that lands, within ``wait`` before or after it, and without channel fields
+    once both streams have passed that time by ``lateness``.  Items that land later than
+    that behind the newest one are left out.  Each natural key is appended once.
+    """
+    videos = stream_video_items(spark, video_path, fmt).withWatermark("landed_at", lateness)
+    channels = stream_channel_items(spark, channel_path, fmt).withWatermark("landed_at", lateness)
+    video, channel = F.struct(*videos.columns).alias("video"), F.struct(*channels.columns).alias("channel")
+    videos = videos.select(video, F.col("snippet.channelId").alias("channel_id"), "run_date", normalized_country().alias("country"), "landed_at")
+    channels = channels.select(channel, F.col("id").alias("__id"), F.col("run_date").alias("__run_date"), normalized_country().alias("__country"),
+                               F.col("landed_at").alias("__landed_at"))
+    same_run = (F.col("channel_id") == F.col("__id")) & (F.col("run_date") == F.col("__run_date")) & (F.col("country") == F.col("__country"))
+    near = F.expr(f"__landed_at BETWEEN landed_at - INTERVAL {wait} AND landed_at + INTERVAL {wait}")
+    pairs = videos.join(channels, same_run & near, "left_outer").select("video", "channel")
+
+    def append(batch: DataFrame, _batch_id: int) -> None:
+        batch.persist()
+        try:
+            append_batch(batch.select("video.*"), batch.where("channel IS NOT NULL").select("channel.*"), table_path)
+        finally:
+            batch.unpersist()
+
+    writer = pairs.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(append)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def read_stream_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The streamed table: landing id, then the typed snapshot columns."""
-    t = spark.read.parquet(table_path)
-    return t.select(F.col("landing_id").cast("bigint"),
-                    *[F.col(n).cast(typ).alias(n) for n, typ in SNAPSHOT_FIELDS])
+    return read_stored_snapshots(spark, table_path, "landing_id bigint").select(*STREAM_TABLE_COLUMNS)
 
 
 def start_timeline_stream(spark: SparkSession, landing_path: str, table_path: str,
