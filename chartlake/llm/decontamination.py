@@ -4,7 +4,8 @@ Texts are brought to a template form: a number, a run of capitalised words and a
 unit after a number each become one placeholder.  Windows of this form are
 joined by hash.  Where a document holds enough of a question on one alignment,
 the words behind the placeholders are compared: a re-parameterised copy puts
-the same new value wherever the question repeats the old one.
+the same new value wherever the question repeats the old one.  Windows of plain
+words, without placeholders, find copies in any letter case.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.llm.words import Words, byte_table, hash_windows, hash_words, text_bytes, text_chunks
+from chartlake.session import materialize
 
 WINDOW_WORDS = 8
 #: Words in a window that are not placeholders.
@@ -40,11 +42,11 @@ class Template(NamedTuple):
     values: np.ndarray
 
 
-def templates(texts: pa.Array) -> Template:
-    """Template form of every text."""
+def templates(texts: pa.Array, plain: bool = False) -> Template:
+    """Template form of every text; its words as they are if ``plain``."""
     table = byte_table(_SEPARATORS, lower=True)
     words = hash_words(texts, table)
-    if not len(words.starts):
+    if plain or not len(words.starts):
         return Template(words, words.hashes)
     data, _ = text_bytes(texts)
     begin = data[words.starts]
@@ -75,14 +77,18 @@ def _windows(template: Template) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows of the template form and of the plain words, which hold what the
+    placeholders for capitalised words lose: copies in other letter case."""
     for batch in batches:
         for part in text_chunks(batch, "text"):
-            template = templates(part.column("text"))
-            hashes, at = _windows(template)
-            owner = np.searchsorted(template.words.first, at, "right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), part.column("id").take(pa.array(owner)), pa.array((at - template.words.first[owner]).astype(np.int32))],
-                ["window", "id", "at"])
+            for plain in (False, True):
+                template = templates(part.column("text"), plain)
+                hashes, at = _windows(template)
+                owner = np.searchsorted(template.words.first, at, "right") - 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes.view(np.int64)), part.column("id").take(pa.array(owner)),
+                     pa.array((at - template.words.first[owner]).astype(np.int32)), pa.array(np.full(len(at), plain))],
+                    ["window", "id", "at", "plain"])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,17 +129,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").where("id IS NOT NULL")
-    row = "window long, id long, at int"
-    wanted = items.mapInArrow(_window_rows, row).select("window", F.col("id").alias("item_id"), F.col("at").alias("place")).distinct()
+    row = "window long, id long, at int, plain boolean"
+    wanted = items.mapInArrow(_window_rows, row).select("window", "plain", F.col("id").alias("item_id"), F.col("at").alias("place")).distinct()
     small = wanted.count() <= BROADCAST_WINDOWS
-    hits = texts.mapInArrow(_window_rows, row).join(F.broadcast(wanted) if small else wanted, "window")
-    pairs = (hits.groupBy(F.col("id").alias("doc_id"), "item_id")
+    hits = texts.mapInArrow(_window_rows, row).join(F.broadcast(wanted) if small else wanted, ["window", "plain"])
+    pairs = (hits.groupBy(F.col("id").alias("doc_id"), "item_id", "plain")
              .agg(F.collect_set(F.struct((F.col("at") - F.col("place")).alias("diagonal"), "place")).alias("found")))
-    sizes = wanted.groupBy("item_id").agg(F.count_distinct("place").alias("windows"))
-    enough = F.size(F.array_distinct(F.transform("found", lambda x: x["place"]))) >= F.lit(LEAST_SHARE) * F.col("windows")
-    likely = pairs.join(sizes, "item_id").where(enough).drop("windows")
-    with_texts = (likely.join(items.select(F.col("id").alias("item_id"), F.col("text").alias("question")), "item_id")
+    sizes = wanted.groupBy("item_id", "plain").agg(F.count_distinct("place").alias("windows"))
+    share = F.size(F.array_distinct(F.transform("found", lambda x: x["place"]))) / F.col("windows")
+    likely = materialize(pairs.join(sizes, ["item_id", "plain"]).withColumn("share", share).where(F.col("share") >= LEAST_SHARE).drop("windows"), "likely-leaks")
+    with_texts = (likely.where("NOT plain").join(items.select(F.col("id").alias("item_id"), F.col("text").alias("question")), "item_id")
                   .join(texts.select(F.col("id").alias("doc_id"), "text"), "doc_id"))
-    return (with_texts.select("doc_id", "item_id", "found", "question", "text")
-            .mapInArrow(_confirm, "doc_id long, item_id long, share double")
+    confirmed = with_texts.select("doc_id", "item_id", "found", "question", "text").mapInArrow(_confirm, "doc_id long, item_id long, share double")
+    return (confirmed.unionByName(likely.where("plain").select("doc_id", "item_id", "share"))
             .groupBy("doc_id", "item_id").agg(F.max("share").alias("share")))

@@ -185,3 +185,17 @@ def test_empty_tables(spark):
     for result in (near_duplicates.near_duplicate_groups(empty), line_dedup.drop_shared_lines(empty), substring_dedup.drop_repeated_passages(empty),
                    byte_bpe.encode(empty, {b"a": 0}), licenses.find_licenses(empty), sharding.kd_shards(empty, 2, ["doc_id"])):
         assert result.count() == 0
+
+
+def test_benchmark_copies_in_other_letter_case(spark):
+    question = "when the old river leaves the valley how many of the small stones does Anna carry home"
+    texts = [question, question.upper(), question.title(), question.lower(), f"x {question.upper()} Y", question.upper().replace("STONES", "SHIPS").replace("VALLEY", "TOWN")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(7, question)], "item_id long, text string"))
+    assert sorted(r["doc_id"] for r in found.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_shards_with_numbers_that_are_not_finite(spark):
+    rows = [(i, "x" * (i % 7), value) for i, value in enumerate([float("nan"), float("inf"), None, 1.0, 2.0, -5.0] * 20)]
+    placed = sharding.kd_shards(spark.createDataFrame(rows, "doc_id long, text string, weight double"), 4, ["weight"])
+    assert placed.count() == 120 and dict(placed.dtypes)["shard"] == "int"
