@@ -5,7 +5,7 @@ values of 16 bits.  Two sets of similarity s differ in about a share 1 - s of
 these values.  A pair that differs in fewer than ``2 * CHUNKS`` values has, by the
 pigeonhole principle, a chunk with at most one difference; every chunk is
 therefore indexed once for each value left out, and such pairs always meet.
-Of the pairs at similarity 0.8, which may differ more, about 1 in 5,000 never
+Of the pairs at similarity 0.8, which may differ more, about 1 in 350,000 never
 meets.  Pairs that meet are confirmed on their full shingle sets.
 """
 
@@ -22,7 +22,7 @@ from chartlake.llm.components import connected_components
 from chartlake.llm.words import WHITESPACE, byte_table, hash_words, mix, shingle_sets, text_chunks
 from chartlake.session import materialize
 
-CHUNKS = 8
+CHUNKS = 12
 CHUNK_VALUES = 6
 #: Shingles hashed at once, so that they stay in the processor's cache.
 BLOCK = 1 << 15
