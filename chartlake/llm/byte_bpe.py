@@ -16,7 +16,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,12 +38,16 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def _pack(values: np.ndarray) -> bytes:
     """Compress numbers, each of their four bytes apart from the others."""
+    import zstandard
+
     planes = np.ascontiguousarray(values, dtype="<u4").view(np.uint8).reshape(-1, 4).T
     parts = [zstandard.compress(plane.tobytes(), 9) for plane in planes]
     return np.array([len(part) for part in parts], dtype="<u4").tobytes() + b"".join(parts)
 
 
 def _unpack(data: bytes) -> np.ndarray:
+    import zstandard
+
     ends = 16 + np.cumsum(np.frombuffer(data[:16], dtype="<u4"))
     parts = [zstandard.decompress(data[a:b]) for a, b in zip([16, *ends[:-1]], ends, strict=True)]
     planes = np.frombuffer(b"".join(parts), dtype=np.uint8).reshape(4, -1)
@@ -73,6 +76,7 @@ def _word_rows(pattern: str, buckets: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
+        import zstandard
 
         find = regex.compile(pattern).findall
         for number, block in enumerate(_blocks(batches)):
@@ -133,6 +137,7 @@ def _encode_rows(pattern: str, ranks):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
+        import zstandard
 
         encode = tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks.value, special_tokens={}).encode_ordinary
         known: dict[str, list[int]] = {}

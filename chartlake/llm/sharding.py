@@ -29,12 +29,16 @@ def _places(docs: DataFrame, dimensions: list[str]) -> list[Column]:
     logarithm of their distance from the least one, other values by a hash."""
     top = (1 << PLACE_BITS) - 1
     numbers = [d for d in dimensions if isinstance(docs.schema[d].dataType, NumericType)]
-    bounds = docs.agg(F.count("*"), *(f(F.col(d).cast("double")) for d in numbers for f in (F.min, F.max))).first()
+    def number(d: str) -> Column:
+        value = F.col(d).cast("double")
+        return F.when(F.abs(value) < float("inf"), value)
+
+    bounds = docs.agg(F.count("*"), *(f(number(d)) for d in numbers for f in (F.min, F.max))).first()
     found = []
     for d in dimensions:
         if d in numbers:
             low, high = (bounds[1 + 2 * numbers.index(d) + i] or 0.0 for i in range(2))
-            share = F.log1p(F.col(d).cast("double") - F.lit(low)) / F.log1p(F.lit((high - low) or 1.0))
+            share = F.log1p(number(d) - F.lit(low)) / F.log1p(F.lit((high - low) or 1.0))
         else:
             share = F.expr(f"(xxhash64(`{d}`) & 65535) / 65535D")
         found.append(F.coalesce((share * top).cast("long"), F.lit(0)))
@@ -98,7 +102,7 @@ def kd_shards(docs: DataFrame, shards: int, dimensions: list[str], id_col: str =
 
     Returns for each row of ``docs``: ``doc_id``, ``size``, ``text_crc32``, ``shard``
     (from 0) and ``slot``, its number within the shard, from 0 without gaps.  Null
-    texts weigh 1, null metadata comes first, and repeated rows each get a slot.
+    texts weigh 1, null, NaN and infinite metadata comes first, and repeated rows each get a slot.
     An empty table gives an empty result; with few documents some shards may
     stay empty.
     """
@@ -118,4 +122,4 @@ def kd_shards(docs: DataFrame, shards: int, dimensions: list[str], id_col: str =
     starts = rows.groupBy("part", "batch").agg(F.count("*").alias("rows")).select("part", "batch", before.alias("before"))
     number = F.row_number().over(Window.partitionBy("part", "batch").orderBy("doc_id", "text_crc32")) - 1
     return (rows.withColumn("number", number).join(starts, ["part", "batch"])
-            .select("doc_id", "size", "text_crc32", F.col("part").alias("shard"), (F.col("before") + F.col("number")).alias("slot")))
+            .select("doc_id", "size", "text_crc32", F.col("part").cast("int").alias("shard"), (F.col("before") + F.col("number")).alias("slot")))
