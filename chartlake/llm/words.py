@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text handled at once inside a task; a longer document is handled alone.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 #: Space, and tab to carriage return.
 WHITESPACE = bytes([32, 9, 10, 11, 12, 13])
@@ -74,6 +74,7 @@ def text_chunks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         end = max(begin + 1, int(np.searchsorted(sizes, before + CHUNK_BYTES, "right")))
         yield batch.slice(begin, end - begin)
         begin = end
+    pa.default_memory_pool().release_unused()
 
 
 def text_sizes(texts: pa.Array) -> np.ndarray:
