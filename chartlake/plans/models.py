@@ -2,7 +2,7 @@
 
 Three base models each give a probability that a video trends:
 
-* text: hashed term frequencies of the combined text (L2-normalized) into a
+* text: learned low-rank vectors of the combined text's words into a
   class-balanced logistic regression;
 * numeric: a class-balanced random forest over log features, buckets and
   one-hot category/country, calibrated by Platt scaling (a sigmoid of the
@@ -32,7 +32,7 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import (HashingTF, Normalizer, OneHotEncoder, RegexTokenizer,
+from pyspark.ml.feature import (IDF, PCA, HashingTF, Normalizer, OneHotEncoder, RegexTokenizer,
                                 StringIndexer, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,8 +49,9 @@ STACK_FOLD_SALT = "stack-fold"
 TEST_SHARE = 0.2
 CALIBRATION_SHARE = 0.15
 
-#: Hashed text features.
-TEXT_FEATURES = 1 << 10
+#: Hashed words, and the learned directions that a text vector keeps of them.
+HASHED_WORDS = 1 << 11
+TEXT_FEATURES = 100
 
 FOREST_PARAMS = dict(numTrees=120, maxDepth=15, minInstancesPerNode=5,
                      featureSubsetStrategy="sqrt", seed=42)
@@ -147,25 +148,35 @@ def _drop_outputs(df: DataFrame, prefix: str) -> DataFrame:
 # ------------------------------------------------------------------ text
 
 def text_featurizer() -> list:
-    """Tokens of the combined text -> hashed counts -> L2-normalized vector."""
+    """Words of the combined text -> hashed, weighted by rarity -> the directions in
+    which texts of the training rows differ most (a low-rank factorization of the
+    weighted words) -> unit length.  Words that occur together become alike.
+
+    The factorization sums one matrix of ``HASHED_WORDS`` squared over all rows, so what
+    leaves a task does not grow with the data."""
     return [
         RegexTokenizer(inputCol="combined_text", outputCol="text_tokens", pattern=" ", gaps=True,
                        toLowercase=False, minTokenLength=1),
-        HashingTF(inputCol="text_tokens", outputCol="text_tf", numFeatures=TEXT_FEATURES),
-        Normalizer(inputCol="text_tf", outputCol="text_vec", p=2.0),
+        HashingTF(inputCol="text_tokens", outputCol="text_tf", numFeatures=HASHED_WORDS, binary=True),
+        IDF(inputCol="text_tf", outputCol="text_idf", minDocFreq=2),
+        Normalizer(inputCol="text_idf", outputCol="text_weights", p=2.0),
+        PCA(inputCol="text_weights", outputCol="text_directions", k=TEXT_FEATURES),
+        Normalizer(inputCol="text_directions", outputCol="text_vec", p=2.0),
     ]
 
 
+_TEXT_STEPS = ["text_tokens", "text_tf", "text_idf", "text_weights", "text_directions", "text_vec"]
+
+
 def text_vectors(frame: DataFrame) -> DataFrame:
-    """Fixed-length float vector of each row's combined text."""
+    """Vector of each row's combined text, learned from all rows; equal texts have
+    equal vectors and a text of unknown words has zeros."""
     df = with_model_inputs(frame)
-    for stage in text_featurizer():
-        df = stage.transform(df)
-    return df.select("video_id", vector_to_array("text_vec", "float32").alias("vector"))
+    return Pipeline(stages=text_featurizer()).fit(df).transform(df).select("video_id", vector_to_array("text_vec", "float32").alias("vector"))
 
 
 def fit_text_model(train: DataFrame) -> PipelineModel:
-    """Class-balanced logistic model on the hashed text vectors."""
+    """Class-balanced logistic model on the learned text vectors."""
     counts = class_counts(train)
     data = with_class_weights(train, counts)
     lr = _lr("text_vec", "text", 1.0 / max(1, sum(counts)), "class_weight", max_iter=MAX_ITER, tol=1e-6)
@@ -175,7 +186,7 @@ def fit_text_model(train: DataFrame) -> PipelineModel:
 def score_text(df: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``text_score`` (positive-class probability of the text model)."""
     out = model.transform(df).withColumn("text_score", _positive("text_prob"))
-    return _drop_outputs(out, "text").drop("text_tokens", "text_tf", "text_vec")
+    return _drop_outputs(out, "text").drop(*_TEXT_STEPS)
 
 
 # ------------------------------------------------------------------ signals
