@@ -13,7 +13,7 @@ from chartlake.plans.refresh import daily_refresh
 from chartlake.schema import CHANNEL_ITEM_SCHEMA, NATURAL_KEY, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, VIDEO_ITEM_SCHEMA
 from chartlake.sources.landing import read_video_items
 from chartlake.sources.tables import read_snapshots
-from tests.test_ingest import D0, T0, _channel, _video
+from test_ingest import D0, T0, _channel, _video
 
 HOUR = dt.timedelta(hours=1)
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from chartlake.schema import CHANNEL_ITEM_SCHEMA, VIDEO_ITEM_SCHEMA
 from chartlake.streaming.ingest import read_stream_table, start_paired_ingest_stream
-from tests.test_ingest import T0, _channel, _video
+from test_ingest import T0, _channel, _video
 
 HOUR = dt.timedelta(hours=1)
 
