@@ -683,6 +683,41 @@ def country_overlap(spark: SparkSession, base: str) -> DataFrame:
     return T.country_overlap(_snap(spark, base))
 
 
+def threshold_history(spark: SparkSession, base: str, path: str | None = None, days: int = 28) -> DataFrame:
+    """Each country's trend thresholds on every day, from the rows of the last ``days`` days.
+
+    The state at ``path``, by default a new one, is brought up to date: only days after its
+    last one are worked out."""
+    from chartlake.plans.threshold_history import read_threshold_history, update_threshold_history
+    from chartlake.session import new_output_dir
+    path = path or new_output_dir(spark, "threshold_history")
+    update_threshold_history(spark, _snap(spark, base), path, days)
+    return read_threshold_history(spark, path)
+
+
+def channel_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Channels on the charts per month and dashboard filter, and those that were there a month before."""
+    from chartlake.plans import retention as R
+    from chartlake.session import new_output_dir
+    path = new_output_dir(spark, "channel_summaries")
+    R.add_channel_summaries(_snap(spark, base), path)
+    return R.channel_retention(spark, path)
+
+
+def keyword_lift(spark: SparkSession, base: str, keywords: DataFrame | None = None) -> DataFrame:
+    """How often videos that mention a keyword trend; by default for every tag in use."""
+    from chartlake.plans.keywords import keyword_lift as lift
+    videos = FE.with_clean_text(L.labelled_training_rows(_snap(spark, base), FE.TEXT_SOURCES))
+    return lift(materialize(videos.select("video_id", "combined_text", "video_tags", "will_trend"), "video_texts"), keywords)
+
+
+def model_report(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the trained model's probabilities hold on the test part, overall and by band, country and category."""
+    from chartlake.plans.evaluation import model_report as report
+    _path, result = _trained(spark, base)
+    return report(result.test_scores.join(result.frame.select("video_id", "country", "video_category_id"), "video_id"))
+
+
 def _as_job(fn):
     """Run ``fn`` with the session settings jobs rely on (UTC instants, ANSI
     arithmetic, adaptive execution) and a resolved work folder."""

@@ -55,6 +55,19 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     freq = (joined.where(F.col("__v") <= F.col("__hi"))
             .groupBy(*keys, "prob", F.when(F.col("__v") >= F.col("__lo"), F.col("__v")).alias("__bv"))
             .agg(F.count(F.lit(1)).alias("__c")))
+    return at_ranks(brackets, freq, keys)
+
+
+def with_ranks(brackets: DataFrame) -> DataFrame:
+    """Add the rank ``__h`` of each wanted quantile and the order statistics around it."""
+    return (brackets.withColumn("__h", F.col("prob") * (F.col("n") - 1))
+            .withColumn("__r0", F.floor("__h").cast("bigint"))
+            .withColumn("__r1", F.least(F.col("__r0") + 1, F.col("n") - 1)))
+
+
+def at_ranks(brackets: DataFrame, freq: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Quantiles from the counts ``__c`` of the values ``__bv`` inside each bracket; the
+    rows below it are counted under a null value."""
     # Running count: the rows below the bracket (null) first, then each distinct
     # value inside it in ascending order.
     order = Window.partitionBy(*keys, "prob").orderBy(F.col("__bv").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
@@ -94,9 +107,7 @@ def _brackets(rows: DataFrame, keys: list[str], probs: list[float], accuracy: in
         *keys, "n", p.alias("prob"),
         F.when(whole | (p - margin <= 0), F.col("__min")).otherwise(F.element_at("__b", i)).alias("__lo"),
         F.when(whole | (p + margin >= 1), F.col("__max")).otherwise(F.element_at("__b", i + len(probs))).alias("__hi"),
-        (p * (F.col("n") - 1)).alias("__h"),
-    ).withColumn("__r0", F.floor("__h").cast("bigint")) \
-     .withColumn("__r1", F.least(F.col("__r0") + 1, F.col("n") - 1))
+    ).transform(with_ranks)
 
 
 def wide_quantiles(df: DataFrame, keys: Sequence[str], value: str,

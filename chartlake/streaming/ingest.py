@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chartlake.functions.numeric import count_or_zero
 from chartlake.operators.dedup import first_per_key
 from chartlake.plans.ingest import flatten_videos, normalized_country, write_table
 from chartlake.schema import NATURAL_KEY, SNAPSHOT_COLUMNS
@@ -60,6 +61,20 @@ def start_ingest_stream(spark: SparkSession, landing_path: str, channels: DataFr
     return writer.start()
 
 
+def _channel_pairs(spark: SparkSession, video_path: str, channel_path: str, fmt: str, lateness: str, wait: str) -> DataFrame:
+    """Each streamed video item with every channel item of its run that lands within
+    ``wait`` of it, or with none once both streams have passed that time by ``lateness``."""
+    videos = stream_video_items(spark, video_path, fmt).withWatermark("landed_at", lateness)
+    channels = stream_channel_items(spark, channel_path, fmt).withWatermark("landed_at", lateness)
+    video, channel = F.struct(*videos.columns).alias("video"), F.struct(*channels.columns).alias("channel")
+    videos = videos.select(video, F.col("snippet.channelId").alias("channel_id"), "run_date", normalized_country().alias("country"), "landed_at")
+    channels = channels.select(channel, F.col("id").alias("__id"), F.col("run_date").alias("__run_date"), normalized_country().alias("__country"),
+                               F.col("landed_at").alias("__landed_at"))
+    same_run = (F.col("channel_id") == F.col("__id")) & (F.col("run_date") == F.col("__run_date")) & (F.col("country") == F.col("__country"))
+    near = F.expr(f"__landed_at BETWEEN landed_at - INTERVAL {wait} AND landed_at + INTERVAL {wait}")
+    return videos.join(channels, same_run & near, "left_outer").select("video", "channel")
+
+
 def start_paired_ingest_stream(spark: SparkSession, video_path: str, channel_path: str, table_path: str, checkpoint_path: str,
                                fmt: str = "parquet", lateness: str = "7 days", wait: str = "1 day", available_now: bool = True) -> StreamingQuery:
     """Ingest videos and channels that both arrive as streams, in any order.
@@ -69,15 +84,7 @@ def start_paired_ingest_stream(spark: SparkSession, video_path: str, channel_pat
     once both streams have passed that time by ``lateness``.  Items that land later than
     that behind the newest one are left out.  Each natural key is appended once.
     """
-    videos = stream_video_items(spark, video_path, fmt).withWatermark("landed_at", lateness)
-    channels = stream_channel_items(spark, channel_path, fmt).withWatermark("landed_at", lateness)
-    video, channel = F.struct(*videos.columns).alias("video"), F.struct(*channels.columns).alias("channel")
-    videos = videos.select(video, F.col("snippet.channelId").alias("channel_id"), "run_date", normalized_country().alias("country"), "landed_at")
-    channels = channels.select(channel, F.col("id").alias("__id"), F.col("run_date").alias("__run_date"), normalized_country().alias("__country"),
-                               F.col("landed_at").alias("__landed_at"))
-    same_run = (F.col("channel_id") == F.col("__id")) & (F.col("run_date") == F.col("__run_date")) & (F.col("country") == F.col("__country"))
-    near = F.expr(f"__landed_at BETWEEN landed_at - INTERVAL {wait} AND landed_at + INTERVAL {wait}")
-    pairs = videos.join(channels, same_run & near, "left_outer").select("video", "channel")
+    pairs = _channel_pairs(spark, video_path, channel_path, fmt, lateness, wait)
 
     def append(batch: DataFrame, _batch_id: int) -> None:
         batch.persist()
@@ -90,6 +97,32 @@ def start_paired_ingest_stream(spark: SparkSession, video_path: str, channel_pat
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def start_channel_match_stream(spark: SparkSession, video_path: str, channel_path: str, matches_path: str, checkpoint_path: str,
+                               fmt: str = "parquet", lateness: str = "1 hour", wait: str = "168 hours", available_now: bool = True) -> StreamingQuery:
+    """Match every landed video item with the channel items of its run, whichever land first.
+
+    Matches are appended as they are found; state older than ``wait`` is dropped.  Items
+    must land in order, give or take ``lateness``.  :func:`read_channel_matches` picks the
+    latest channel item of each video item."""
+    video, channel = F.col("video"), F.col("channel")
+    counts = {f"channel_{name}_count": F.when(channel.isNotNull(), count_or_zero(channel["statistics"][field]))
+              for name, field in (("view", "viewCount"), ("subscriber", "subscriberCount"), ("video", "videoCount"))}
+    matches = _channel_pairs(spark, video_path, channel_path, fmt, lateness, wait).select(
+        video["landing_id"].alias("landing_id"), video["id"].alias("video_id"), video["snippet"]["channelId"].alias("channel_id"),
+        channel["landed_at"].alias("channel_landed_at"), channel["landing_id"].alias("channel_landing_id"),
+        channel["snippet"]["country"].alias("channel_country"), *[F.coalesce(c, F.lit(0).cast("bigint")).alias(name) for name, c in counts.items()])
+    writer = matches.writeStream.format("parquet").option("path", matches_path).option("checkpointLocation", checkpoint_path)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def read_channel_matches(spark: SparkSession, matches_path: str) -> DataFrame:
+    """Every matched video item with its channel item that landed last; without one, null
+    and counts of 0."""
+    matches = spark.read.parquet(matches_path)
+    order = [F.col("channel_landed_at").desc_nulls_last(), F.col("channel_landing_id").desc_nulls_last()]
+    return first_per_key(matches, ["landing_id"], order, tie_break=False).drop("channel_landed_at")
+
+
 def read_stream_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The streamed table: landing id, then the typed snapshot columns."""
     return read_stored_snapshots(spark, table_path, "landing_id bigint").select(*STREAM_TABLE_COLUMNS)
