@@ -413,6 +413,15 @@ def csv_union_scan(spark: SparkSession, base: str) -> DataFrame:
     return scan(S.read_table(spark, base, "csv_exports"))
 
 
+def dashboard_export(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """The snapshot table as nine CSV exports below ``path`` (by default a new folder), read back."""
+    from chartlake.session import new_output_dir
+    from chartlake.sources import csv_writer as W
+    path = path or new_output_dir(spark, "exports")
+    W.write_country_exports(_snap(spark, base), path)
+    return W.read_country_exports(spark, path)
+
+
 # ------------------------------------------------------------ learning
 
 #: Bundles trained by this Spark application, by tables and their state.
