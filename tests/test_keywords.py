@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from chartlake import jobs
 from chartlake.plans.evaluation import model_report
-from chartlake.plans.keywords import keyword_lift
+from chartlake.functions.text import any_substring, any_whole_word
+from chartlake.plans.keywords import keyword_flags, keyword_lift
 
 VIDEOS = [("just in now  news", "Just IN,now!,,news", 1), ("we know just then in", "know", 0), ("now now now", None, 1), ("", "", 0)]
 
@@ -50,3 +51,18 @@ def test_report_of_groups(spark):
     assert report.pop(("category", "10")) == (2, 0, 0.0, pytest.approx(0.3), None)
     assert {k: v[0] for k, v in report.items()} == {("confidence", "Low"): 1, ("confidence", "High"): 2, ("confidence", "Very high"): 1, ("country", "US"): 2, ("category", "20"): 1}
     assert model_report(frame.where(F.lit(False))).count() == 0
+
+
+@pytest.mark.parametrize("whole_word", [True, False])
+def test_flags_of_long_lexicons(spark, whole_word):
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choice("abcdefghij") for _ in range(draw.randrange(1, 7)))
+    texts = spark.createDataFrame([(i, " ".join(word() for _ in range(i % 25))) for i in range(150)] + [(150, "a  bb"), (151, "")], "id bigint, combined_text string")
+    lexicon = {name: sorted({" ".join(word() + word() for _ in range(1 + i % 3 // 2)) for i in range(n)}) for name, n in (("few", 40), ("many", 10000))}
+    lexicon["few"] += ["j a", " b"]
+    words = spark.createDataFrame([(name, w) for name, ws in lexicon.items() for w in ws], "lexicon string, word string")
+    test = any_whole_word if whole_word else any_substring
+    few = {r.id for r in texts.where(test(F.col("combined_text"), lexicon["few"]) == 1).collect()}
+    many = {r.id for r in texts.collect() if any((f" {w} " in f" {r.combined_text} ") if whole_word else w in r.combined_text for w in lexicon["many"])}
+    assert {tuple(r) for r in keyword_flags(texts, words, "id", whole_word).collect()} == {(i, "few") for i in few} | {(i, "many") for i in many}
+    assert few and many
