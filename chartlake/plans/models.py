@@ -27,8 +27,10 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
+from threading import Lock
 
 import numpy as np
+from py4j.protocol import Py4JJavaError
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -165,6 +167,23 @@ def text_featurizer() -> list:
     ]
 
 
+#: The JVM's matrix routines behind the factorization share static state, and models are
+#: fitted in several threads: one factorization runs at a time.
+_FACTORIZATION = Lock()
+
+
+def fit_text_features(df: DataFrame, attempts: int = 3) -> PipelineModel:
+    """Fit :func:`text_featurizer`.  Where the factorization doesn't converge, which
+    depends on the last digits of the sums over all rows, it is tried again."""
+    for left in reversed(range(attempts)):
+        try:
+            with _FACTORIZATION:
+                return Pipeline(stages=text_featurizer()).fit(df)
+        except Py4JJavaError as error:
+            if not left or "NotConverged" not in str(error.java_exception):
+                raise
+
+
 _TEXT_STEPS = ["text_tokens", "text_tf", "text_idf", "text_weights", "text_directions", "text_vec"]
 
 
@@ -172,7 +191,7 @@ def text_vectors(frame: DataFrame) -> DataFrame:
     """Vector of each row's combined text, learned from all rows; equal texts have
     equal vectors and a text of unknown words has zeros."""
     df = with_model_inputs(frame)
-    return Pipeline(stages=text_featurizer()).fit(df).transform(df).select("video_id", vector_to_array("text_vec", "float32").alias("vector"))
+    return fit_text_features(df).transform(df).select("video_id", vector_to_array("text_vec", "float32").alias("vector"))
 
 
 def fit_text_model(train: DataFrame) -> PipelineModel:
@@ -180,7 +199,8 @@ def fit_text_model(train: DataFrame) -> PipelineModel:
     counts = class_counts(train)
     data = with_class_weights(train, counts)
     lr = _lr("text_vec", "text", 1.0 / max(1, sum(counts)), "class_weight", max_iter=MAX_ITER, tol=1e-6)
-    return Pipeline(stages=[*text_featurizer(), lr]).fit(data)
+    features = fit_text_features(data)
+    return PipelineModel([*features.stages, lr.fit(features.transform(data))])
 
 
 def score_text(df: DataFrame, model: PipelineModel) -> DataFrame:
