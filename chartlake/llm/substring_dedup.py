@@ -2,9 +2,9 @@
 
 Seeds are winnowed anchors: of the short word runs inside each window of
 ``WINDOW_WORDS`` words, the one with the smallest hash.  Equal windows have equal
-anchors, so a window can only repeat where its anchor does.  From anchors that
-two documents share, the match is extended both ways over all windows around
-them; neighbouring repeated windows join up to maximal repeats.
+anchors, so a window can only repeat where its anchor does.  Windows around anchors
+that several documents share are compared by hash across documents; repeated windows
+that overlap are removed as one passage.
 """
 
 from __future__ import annotations
