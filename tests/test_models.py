@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import math
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from chartlake.plans import models as M
@@ -125,3 +128,27 @@ def test_text_vectors_depend_only_on_text(spark):
     assert got["a"] == got["b"] and len(got["a"]) == M.TEXT_FEATURES
     assert math.isclose(sum(x * x for x in got["a"]), 1.0, rel_tol=1e-5)
     assert sum(abs(x) for x in got["c"]) == 0.0
+
+
+def test_factorization_is_tried_again(monkeypatch):
+    """Stand-in errors of the JVM: only one that says it did not converge is worth a new try."""
+    def fitting(kind: str, failures: int):
+        tries = []
+
+        def fit(_df):
+            tries.append(kind)
+            if len(tries) <= failures:
+                raise Py4JJavaError("fit", SimpleNamespace(_target_id="o1", kind=kind))
+            return "model"
+
+        monkeypatch.setattr(M, "Pipeline", lambda stages: SimpleNamespace(fit=fit))
+        return tries
+
+    monkeypatch.setattr(M, "text_featurizer", list)
+    tries = fitting("NotConvergedException", 2)
+    assert M.fit_text_features(None) == "model" and len(tries) == 3
+    for kind, failures, expected in (("NotConvergedException", 3, 3), ("OutOfMemoryError", 1, 1)):
+        tries = fitting(kind, failures)
+        with pytest.raises(Py4JJavaError):
+            M.fit_text_features(None)
+        assert len(tries) == expected
