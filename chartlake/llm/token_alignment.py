@@ -33,6 +33,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: The faster library cannot take longer runs of white space.
 _LONG_SPACE = re.compile(r"\s{1000}")
 
+#: Blocks of documents that a task holds at once; each has tens of thousands of links.
+_BLOCKS_AT_ONCE = 16
+
 _DOCUMENT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string"
 _BLOCK = f"""documents array<struct<{_DOCUMENT}>>, a array<int>, b array<int>, held array<int>,
  link_document array<int>, link_pair array<int>, links array<long>"""
@@ -214,7 +217,8 @@ def align_tokenizers(docs: DataFrame, tokenizers: tuple[bytes, bytes], id_col: s
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     short = F.transform("documents", lambda x: x.withField("groups", F.when(x["groups"] == "", "").otherwise(groups(x["groups"]))))
     with temporary_tables(docs.sparkSession):
-        blocks = materialize(texts.mapInArrow(_align(shared), _BLOCK).withColumns({"documents": short, "block": F.monotonically_increasing_id()}), "aligned-blocks")
+        blocks = materialize(texts.mapInArrow(_align(shared), _BLOCK).withColumns({"documents": short, "block": F.monotonically_increasing_id()}),
+                             "aligned-blocks", group_rows=_BLOCKS_AT_ONCE)
         pairs = blocks.select("block", F.posexplode(F.arrays_zip("a", "b", "held")).alias("pair", "x")).select("block", "pair", "x.a", "x.b", "x.held")
         counts = materialize(pairs.groupBy("a", "b").agg(F.sum("held").alias("count")), "pair-counts")
         # At most one row for each id of the vocabulary.

@@ -6,11 +6,14 @@ import os
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from chartlake.llm import token_alignment
 from chartlake.llm.token_alignment import align_tokenizers, read_tokenizers
+from chartlake.session import local_path
 
 SCHEMA = "doc_id long, text string, n_a string, groups string"
 COLUMNS = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "n_best", "count_sum"]
@@ -81,3 +84,26 @@ def test_nothing_to_align(spark, files):
     assert align_tokenizers(spark.createDataFrame([], SCHEMA), read_tokenizers(*files)).collect() == []
     result = align_tokenizers(spark.createDataFrame([(1, None, None, None), (2, "", None, None)], SCHEMA), read_tokenizers(*files))
     assert sorted(map(tuple, result.select(*COLUMNS).collect())) == [(1, 0, 0, 0, 0, "", 0, 0), (2, 0, 0, 0, 0, "", 0, 0)]
+
+
+def test_few_blocks_are_held_at_once(spark, files, monkeypatch):
+    """However many blocks a task stores, none of its row groups holds more than a few."""
+    groups, store = [], token_alignment.materialize
+
+    def stored(df, name, **options):
+        table = store(df, name, **options)
+        if name == "aligned-blocks":
+            found = [pq.ParquetFile(local_path(path)).metadata for path in table.inputFiles()]
+            groups.extend(file.row_group(i).num_rows for file in found for i in range(file.num_row_groups))
+        return table
+
+    monkeypatch.setattr(token_alignment, "materialize", stored)
+    conf = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(conf)
+    spark.conf.set(conf, 1)  # a block for each text
+    try:
+        texts = spark.createDataFrame([(i, f"the river {i}", None, None) for i in range(50)], SCHEMA).coalesce(1)
+        assert align_tokenizers(texts, read_tokenizers(*files)).count() == 50
+    finally:
+        spark.conf.set(conf, before)
+    assert sum(groups) == 50 and max(groups) <= 16
