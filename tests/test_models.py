@@ -12,7 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from chartlake.plans import models as M
-from chartlake.schema import SIGNAL_COLUMNS
+from chartlake.schema import FEATURE_FRAME_COLUMNS, SIGNAL_COLUMNS
 
 
 def _newton_logistic(X, y, w, l2):
@@ -152,3 +152,19 @@ def test_factorization_is_tried_again(monkeypatch):
         with pytest.raises(Py4JJavaError):
             M.fit_text_features(None)
         assert len(tries) == expected
+
+
+def test_calibration_reads_stored_scores(spark, monkeypatch):
+    """The steps of a calibration do not run the forest again."""
+    text = {"channel_title", "video_title", "video_description", "video_tags", "video_category_id", "country"}
+    known = {"video_id": F.col("id").cast("string"), "will_trend": (F.col("id") % 4 == 0).cast("int"), "log_view_count": F.col("id") % 7}
+    rows = spark.range(300).select(*[known.get(c, F.lit("x") if c in text else F.lit(1.0)).alias(c) for c in FEATURE_FRAME_COLUMNS])
+    plans, fit = [], M.fit_platt
+
+    def watched(scores, column):
+        plans.append(scores._jdf.queryExecution().optimizedPlan().toString())
+        return fit(scores, column)
+
+    monkeypatch.setattr(M, "fit_platt", watched)
+    assert len(M.fit_calibrated_forest(M.with_model_inputs(rows)).platt) == 2
+    assert len(plans) == 2 and not any("UDF" in plan for plan in plans)
