@@ -9,6 +9,8 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.ml.feature import PCA, PCAModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from chartlake.plans import models as M
@@ -154,6 +156,18 @@ def test_factorization_is_tried_again(monkeypatch):
         assert len(tries) == expected
 
 
+def test_symmetric_pca_equals_spark_pca(spark, tmp_path):
+    rnd = np.random.default_rng(7)
+    rows = rnd.normal(size=(300, 12)) * np.arange(1, 13)
+    df = spark.createDataFrame([(i, Vectors.dense(row)) for i, row in enumerate(rows)], ["id", "x"])
+    plain = PCA(inputCol="x", outputCol="y", k=4).fit(df)
+    M.SymmetricPCA(inputCol="x", outputCol="y", k=4).fit(df).write().save(str(tmp_path / "model"))
+    found = PCAModel.load(str(tmp_path / "model"))
+    assert np.allclose(found.explainedVariance.toArray(), plain.explainedVariance.toArray())
+    y, expected = (np.array([r["y"].toArray() for r in model.transform(df).orderBy("id").collect()]) for model in (found, plain))
+    assert np.allclose(np.abs(y), np.abs(expected)) and y.shape == (300, 4)
+
+
 def test_calibration_reads_stored_scores(spark, monkeypatch):
     """The steps of a calibration do not run the forest again."""
     text = {"channel_title", "video_title", "video_description", "video_tags", "video_category_id", "country"}
