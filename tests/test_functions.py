@@ -150,3 +150,12 @@ def test_cleaners_match_python_on_random_multiscript_text(spark):
         t = texts[r.i]
         assert r.a == _py_clean_training(t), (t, r.a)
         assert r.b == _py_clean_serving(t), (t, r.b)
+
+
+def test_whole_words_equal_padded_search(spark):
+    texts = ["", "now", "know how", "just in time", "a  b", " now", "adjust in", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for words in (["now"], ["just in"], ["now", "just in", "b"], [""], []):
+        found = [r[0] for r in df.select(X.any_whole_word(F.col("t"), words)).collect()]
+        assert found[:-1] == [int(any(f" {w} " in f" {t} " for w in words)) for t in texts[:-1]]
+        assert found[-1] == (None if words else 0)

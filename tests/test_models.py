@@ -182,3 +182,26 @@ def test_calibration_reads_stored_scores(spark, monkeypatch):
     monkeypatch.setattr(M, "fit_platt", watched)
     assert len(M.fit_calibrated_forest(M.with_model_inputs(rows)).platt) == 2
     assert len(plans) == 2 and not any("UDF" in plan for plan in plans)
+
+
+def test_signals_fit_reads_patterns_not_videos(spark, monkeypatch):
+    stored, store = [], M.materialize
+
+    def watched(rows, name, **options):
+        stored.append(store(rows, name, **options))
+        return stored[-1]
+
+    monkeypatch.setattr(M, "materialize", watched)
+    df = spark.createDataFrame(_signal_rows(), ["video_id", "will_trend", "label", *SIGNAL_COLUMNS])
+    M.fit_signals_model(df, M.signal_stats(df))
+    assert stored[0].count() == df.select("label", *SIGNAL_COLUMNS).distinct().count() < df.count()
+
+
+def test_text_model_from_hashed_words_is_the_same(spark):
+    words = ["music", "live", "news", "match", "song", "video"]
+    rows = [(f"v{i}", f"{words[i % 6]} {words[i % 5]} {words[i * 7 % 4]}", i % 6 % 2, float(i % 6 % 2)) for i in range(120)]
+    df = spark.createDataFrame(rows, "video_id string, combined_text string, will_trend int, label double")
+    hashed = M.with_hashed_words(df)
+    plain, given = M.fit_text_model(df), M.fit_text_model(hashed.drop("combined_text"))
+    scores = [{r["video_id"]: r["text_score"] for r in M.score_text(rows, model).collect()} for rows, model in ((df, plain), (df, given), (hashed, given))]
+    assert all(math.isclose(score, other[key], abs_tol=1e-4) for other in scores[1:] for key, score in scores[0].items())

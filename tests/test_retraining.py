@@ -109,3 +109,11 @@ def test_scoring_loads_the_promoted_bundle(spark, base, monkeypatch):
     with pytest.raises(AttributeError):  # there is no bundle to score with
         jobs.score_batch(spark, base)
     assert loaded == [f"promoted for {base}"]
+
+
+def test_texts_are_split_into_words_once_for_all_fits(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(models, "fit_base_models", lambda rows: seen.append(rows.columns))
+    monkeypatch.setattr(models, "score_base", lambda rows, _fitted: rows.withColumns({c: F.rand(5) for c in models.SCORE_COLUMNS}))
+    models.fit_stacked(models.with_model_inputs(frame(spark)), (1.0, 1.0))
+    assert len(seen) == 3 and all("text_tf" in columns and "combined_text" not in columns for columns in seen)
