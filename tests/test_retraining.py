@@ -111,6 +111,22 @@ def test_scoring_loads_the_promoted_bundle(spark, base, monkeypatch):
     assert loaded == [f"promoted for {base}"]
 
 
+def test_a_base_model_scores_only_what_changes_for_it(spark, monkeypatch):
+    scored = {}
+
+    def counting(name):
+        def score(rows, *_model):
+            scored[name] = scored.get(name, 0) + rows.count()
+            return rows.withColumn(name, F.coalesce(F.col("log_view_count"), F.lit(0.0)) / 3)
+        return score
+
+    for function, name in (("score_text", "text_score"), ("score_numeric", "numeric_score"), ("score_signals", "psychology_score")):
+        monkeypatch.setattr(models, function, counting(name))
+    bundle = models.Bundle(models.BaseModels(None, None, None, {}), [1.0, 1.0, 1.0, 0.0], (1.0, 1.0), {}, 0)
+    assert len(importance.feature_importance(frame(spark, 40), bundle).collect()) == 22
+    assert scored == {name: 40 * (1 + len(inputs)) for name, inputs in models.SCORE_INPUTS.items()}
+
+
 def test_texts_are_split_into_words_once_for_all_fits(spark, monkeypatch):
     seen = []
     monkeypatch.setattr(models, "fit_base_models", lambda rows: seen.append(rows.columns))
