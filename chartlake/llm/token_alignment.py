@@ -5,10 +5,10 @@ is linked to every token of the other in its group.  A link is the stronger, the
 more documents of the corpus hold it, which tells how ids of one vocabulary
 translate into the other.
 
-Inside tasks everything is Arrow tables: flattened token lists with the index of
-their document, byte ends by cumulative sums within documents, hash joins on
-(document, end), and partial counts of id pairs for a block of documents.  Spark
-adds up the partial counts.  Each block asks for the counts of its distinct pairs
+Inside tasks everything is flat arrays over a block of documents: token ids with the
+index of their document, byte ends by cumulative sums, groups between the ends that
+both sides share, and partial counts of id pairs by sorting.  Spark adds up the
+partial counts.  Each block asks for the counts of its distinct pairs
 only, so that no row for each link is shuffled.
 """
 
@@ -18,6 +18,7 @@ import functools
 import json
 import re
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -96,64 +97,96 @@ def _tokenizers(a: bytes, b: bytes) -> tuple[ByteLevelTokenizer, PieceTokenizer]
     return ByteLevelTokenizer(a), PieceTokenizer(b)
 
 
-def _token_table(ids: list[list[int]], token_bytes: pa.Array, texts: list[bytes]) -> tuple[pa.Table, np.ndarray]:
-    """Tokens with the index of their document, their end in it and their place;
-    and for each document, whether its tokens' bytes are its text."""
+class Tokens(NamedTuple):
+    """Tokens of several texts, one text after the other: ids, the index of each token's
+    text, and its length in bytes."""
+
+    ids: np.ndarray
+    text: np.ndarray
+    length: np.ndarray
+
+
+class Links(NamedTuple):
+    """Distinct id pairs with the number of texts that hold each, and for each text and
+    pair in it (an index into the pairs) the number of links."""
+
+    a: np.ndarray
+    b: np.ndarray
+    held: np.ndarray
+    link_document: np.ndarray
+    link_pair: np.ndarray
+    links: np.ndarray
+
+
+def _tokens(ids: list[list[int]], token_bytes: pa.Array, texts: list[bytes]) -> tuple[Tokens, np.ndarray]:
+    """The tokens, and for each text whether its tokens' bytes are the text."""
     lists = pa.array(ids, pa.list_(pa.int32()))
-    flat, document = pc.list_flatten(lists), pc.list_parent_indices(lists).cast(pa.int32())
+    flat = pc.list_flatten(lists)
     joined = token_bytes.take(flat)
-    total = np.concatenate(([0], pc.cumulative_sum(pc.binary_length(joined).cast(pa.int64())).to_numpy()))
-    edges = total[lists.offsets.to_numpy()]
+    length = pc.binary_length(joined).to_numpy().astype(np.int64)
+    edges = np.concatenate(([0], np.cumsum(length)))[lists.offsets.to_numpy()]
     data = memoryview(joined.buffers()[2] or b"")
     same = np.array([bytes(data[a:b]) == text for a, b, text in zip(edges[:-1], edges[1:], texts, strict=True)], dtype=bool)
-    end = total[1:] - edges[document.to_numpy()]
-    return pa.table({"document": document, "end": end, "id": flat, "place": np.arange(len(flat))}), same
+    return Tokens(flat.to_numpy(), pc.list_parent_indices(lists).to_numpy(), length), same
 
 
-def _with_groups(tokens: pa.Table, others: pa.Table) -> pa.Table:
-    """Number the groups that end where tokens of both tables end."""
-    ends = others.select(["document", "end"]).append_column("closes", pa.array(np.ones(len(others), dtype=np.int32)))
-    tokens = tokens.join(ends, ["document", "end"], join_type="left outer", use_threads=False).sort_by("place")
-    closes = tokens["closes"].fill_null(0).combine_chunks()
-    return tokens.append_column("group", pc.subtract(pc.cumulative_sum(closes), closes))
+def _token_groups(ends: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Number the groups that end where tokens of both sides end."""
+    closes = np.isin(ends, others)
+    return np.cumsum(closes) - closes
 
 
-def _group_texts(tokens: pa.Table, groups: int) -> pa.Array:
+def _group_texts(ids: np.ndarray, group: np.ndarray, groups: int) -> pa.Array:
     """Comma-joined ids of each group."""
-    offsets = np.searchsorted(tokens["group"].to_numpy(), np.arange(groups + 1)).astype(np.int32)
-    return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens["id"].combine_chunks().cast(pa.string())), ",")
-
-
-def _linked_pairs(a: pa.Table, b: pa.Table) -> pa.Table:
-    """Links of each document between an id of one and an id of the other side."""
-    sides = [side.group_by(["document", "group", "id"], use_threads=False).aggregate([([], "count_all")]).rename_columns(["document", "group", name, f"n_{name}"])
-             for side, name in ((a, "a"), (b, "b"))]
-    pairs = sides[0].join(sides[1].drop_columns("document"), "group", join_type="inner", use_threads=False)
-    pairs = pairs.append_column("links", pc.multiply(pairs["n_a"], pairs["n_b"]))
-    return pairs.group_by(["document", "a", "b"], use_threads=False).aggregate([("links", "sum")]).rename_columns(["document", "a", "b", "links"])
-
-
-def align_texts(texts: list[str | None], a: ByteLevelTokenizer, b: PieceTokenizer) -> tuple[dict[str, np.ndarray | pa.Array], pa.Table]:
+    offsets = np.searchsorted(group, np.arange(groups + 1)).astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, pa.array(ids).cast(pa.string())), ",")
+
+
+def _ids_of_groups(ids: np.ndarray, group: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct ids (below ``size``) of each group: the group, the id and how often it occurs there."""
+    found, times = np.unique(group * size + ids, return_counts=True)
+    return found // size, found % size, times
+
+
+def _link(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], sizes: tuple[int, int], owner: np.ndarray, texts: int) -> Links:
+    """Link the ids of both sides (each with its group) within groups; ``owner`` is each group's text."""
+    (group, id_a, times_a), (group_b, id_b, times_b) = (_ids_of_groups(*side, size) for side, size in zip((a, b), sizes, strict=True))
+    first = np.searchsorted(group_b, np.arange(len(owner) + 1))
+    partners = np.diff(first)[group]
+    one = np.repeat(np.arange(len(group)), partners)
+    other = np.arange(len(one)) + np.repeat(first[group] - np.cumsum(partners) + partners, partners)
+    key = (id_a[one] * sizes[1] + id_b[other]) * texts + owner[group[one]]
+    order = np.argsort(key)
+    key = key[order]
+    begins = np.flatnonzero(np.diff(key, prepend=-1))
+    links = np.add.reduceat((times_a[one] * times_b[other])[order], begins) if len(key) else key
+    pair, document = key[begins] // texts, key[begins] % texts
+    is_new = np.diff(pair, prepend=-1) != 0
+    pairs = pair[is_new]
+    held = np.diff(np.flatnonzero(is_new), append=len(pair))
+    return Links(*(x.astype(np.int32) for x in (pairs // sizes[1], pairs % sizes[1], held, document, np.cumsum(is_new) - 1)), links)
+
+
+def align_texts(texts: list[str | None], a: ByteLevelTokenizer, b: PieceTokenizer) -> tuple[dict[str, np.ndarray | pa.Array], Links]:
     """Counts and groups of every text, and the links of its id pairs."""
     used = np.array([i for i, text in enumerate(texts) if text], dtype=np.int64)
     spaced = [f" {texts[i]}" for i in used]
     raw = [text.encode() for text in spaced]
-    (side_a, same_a), (side_b, same_b) = (_token_table(side(spaced), side.bytes, raw) for side in (a, b))
+    (side_a, same_a), (side_b, same_b) = (_tokens(side(spaced), side.bytes, raw) for side in (a, b))
     whole = same_a & same_b
-    side_a, side_b = (side.filter(pa.array(whole[side["document"].to_numpy()])) for side in (side_a, side_b))
-    side_a, side_b = _with_groups(side_a, side_b), _with_groups(side_b, side_a)
-
-    owner_a, owner_b = (used[side["document"].to_numpy()] for side in (side_a, side_b))
-    group_a, group_b = side_a["group"].to_numpy(), side_b["group"].to_numpy()
+    side_a, side_b = (Tokens(*(column[whole[side.text]] for column in side)) for side in (side_a, side_b))
+    # Both sides now cover the same bytes, so their ends can be counted through all texts.
+    end_a, end_b = np.cumsum(side_a.length), np.cumsum(side_b.length)
+    group_a, group_b = _token_groups(end_a, end_b), _token_groups(end_b, end_a)
     groups = int(group_a[-1]) + 1 if len(group_a) else 0
-    first = np.searchsorted(group_a, np.arange(groups))
-    counts = {"n_a": np.bincount(owner_a, minlength=len(texts)), "n_b": np.bincount(owner_b, minlength=len(texts)),
-              "n_groups": np.bincount(owner_a[first], minlength=len(texts)), "n_links": np.zeros(len(texts), dtype=np.int64)}
-    np.add.at(counts["n_links"], owner_a[first], np.bincount(group_a, minlength=groups) * np.bincount(group_b, minlength=groups))
-    both = pc.binary_join_element_wise(_group_texts(side_a, groups), _group_texts(side_b, groups), "|")
+    owner = used[side_a.text[np.searchsorted(group_a, np.arange(groups))]]
+
+    counts = {"n_a": np.bincount(used[side_a.text], minlength=len(texts)), "n_b": np.bincount(used[side_b.text], minlength=len(texts)),
+              "n_groups": np.bincount(owner, minlength=len(texts)), "n_links": np.zeros(len(texts), dtype=np.int64)}
+    np.add.at(counts["n_links"], owner, np.bincount(group_a, minlength=groups) * np.bincount(group_b, minlength=groups))
+    both = pc.binary_join_element_wise(_group_texts(side_a.ids, group_a, groups), _group_texts(side_b.ids, group_b, groups), "|")
     edges = np.concatenate(([0], np.cumsum(counts["n_groups"]))).astype(np.int32)
-    links = _linked_pairs(side_a, side_b)
-    links = links.set_column(0, "document", pa.array(used[links["document"].to_numpy()].astype(np.int32)))
+    links = _link((side_a.ids, group_a), (side_b.ids, group_b), (len(a.bytes), len(b.bytes)), owner, len(texts))
     return {**counts, "groups": pc.binary_join(pa.ListArray.from_arrays(edges, both), ";")}, links
 
 
@@ -166,14 +199,9 @@ def _align(shared):
             for part in text_chunks(batch, "text"):
                 found, links = align_texts(part.column("text").to_pylist(), a, b)
                 documents = pa.StructArray.from_arrays([part.column("doc_id"), *map(pa.array, found.values())], ["doc_id", *found])
-                pairs = links.group_by(["a", "b"], use_threads=False).aggregate([("document", "count")])
-                pairs = pairs.append_column("pair", pa.array(np.arange(len(pairs), dtype=np.int32)))
-                links = links.join(pairs.select(["a", "b", "pair"]), ["a", "b"], join_type="inner", use_threads=False)
-                cells = [documents, pairs["a"], pairs["b"], pairs["document_count"].cast(pa.int32()), links["document"], links["pair"], links["links"]]
-                cells = [cell.combine_chunks() if isinstance(cell, pa.ChunkedArray) else cell for cell in cells]
+                cells = {"documents": documents, **{name: pa.array(cell) for name, cell in links._asdict().items()}}
                 yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays(pa.array([0, len(cell)], pa.int32()), cell) for cell in cells],
-                    ["documents", "a", "b", "held", "link_document", "link_pair", "links"])
+                    [pa.ListArray.from_arrays(pa.array([0, len(cell)], pa.int32()), cell) for cell in cells.values()], list(cells))
 
     return run
 

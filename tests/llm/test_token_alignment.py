@@ -107,3 +107,14 @@ def test_few_blocks_are_held_at_once(spark, files, monkeypatch):
     finally:
         spark.conf.set(conf, before)
     assert sum(groups) == 50 and max(groups) <= 16
+
+
+def test_each_pair_is_numbered_once(files):
+    """Texts that share an id pair share its entry, and a repeated token adds to one link."""
+    sides = token_alignment._tokenizers(*read_tokenizers(*files))
+    _, links = token_alignment.align_texts(["the river", None, "the the the river", "the river"], *sides)
+    pairs = list(zip(links.a.tolist(), links.b.tolist(), strict=True))
+    assert len(set(pairs)) == len(pairs) == 2 and links.held.tolist() == [3, 3]
+    found = Counter((document, pair, n) for document, pair, n in zip(links.link_document.tolist(), links.link_pair.tolist(), links.links.tolist(), strict=True))
+    the = next(pair for _, pair, n in found if n == 3)
+    assert found == Counter({(0, 0, 1): 1, (0, 1, 1): 1, (3, 0, 1): 1, (3, 1, 1): 1, (2, the, 3): 1, (2, 1 - the, 1): 1})
