@@ -83,6 +83,26 @@ def test_older_item_that_arrives_late_replaces_nothing(spark, landed, tmp_path):
     assert views(item(6, "60", T0 + HOUR)) == {"v": 60, "kept": 7}
 
 
+def test_merge_does_not_move_untouched_partitions(spark, landed, tmp_path, monkeypatch):
+    """The table's rows are matched with the landings' partitions where they are read, however large the landings seem."""
+    plans, store = [], I.materialize
+
+    def stored(df, name, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, name, **options)
+
+    monkeypatch.setattr(I, "materialize", stored)
+    conf = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(conf)
+    spark.conf.set(conf, -1)
+    try:
+        assert I.snapshot_upsert(spark, history(spark, ("kept", "US", D0, 7, 1, 1)), *landed, str(tmp_path / "merged")).where("video_id = 'kept'").count() == 1
+    finally:
+        spark.conf.set(conf, before)
+    joins = [line for plan in plans for line in plan.splitlines() if "LeftSemi" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
 def test_duration_that_does_not_fit(spark):
     texts = ["P200000000000000D", "PT99999999999999999999S", "P1DT1S", "PT9223372036854775807S", "P1DT9223372036854775807S"]
     videos = spark.createDataFrame([_video(i, "v", content=(text, None, None, None)) for i, text in enumerate(texts)], VIDEO_ITEM_SCHEMA)
