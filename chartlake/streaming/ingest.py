@@ -20,7 +20,7 @@ from chartlake.functions.numeric import count_or_zero
 from chartlake.operators.dedup import first_per_key
 from chartlake.plans.ingest import flatten_videos, normalized_country, write_table
 from chartlake.schema import NATURAL_KEY, SNAPSHOT_COLUMNS
-from chartlake.session import folder_exists
+from chartlake.session import folder_exists, materialize, temporary_tables
 from chartlake.sources.landing import stream_channel_items, stream_video_items
 from chartlake.sources.tables import read_stored_snapshots
 
@@ -87,11 +87,10 @@ def start_paired_ingest_stream(spark: SparkSession, video_path: str, channel_pat
     pairs = _channel_pairs(spark, video_path, channel_path, fmt, lateness, wait)
 
     def append(batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
-        try:
-            append_batch(batch.select("video.*"), batch.where("channel IS NOT NULL").select("channel.*"), table_path)
-        finally:
-            batch.unpersist()
+        # Stored, not cached: later steps read the columns they need, in parts of a bounded size.
+        with temporary_tables(spark):
+            found = materialize(batch, "channel_pairs")
+            append_batch(found.select("video.*"), found.where("channel IS NOT NULL").select("channel.*"), table_path)
 
     writer = pairs.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(append)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

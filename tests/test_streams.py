@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from chartlake.schema import CHANNEL_ITEM_SCHEMA, VIDEO_ITEM_SCHEMA
+from chartlake.session import local_path
+from chartlake.streaming import ingest
 from chartlake.streaming.ingest import read_channel_matches, read_stream_table, start_channel_match_stream, start_paired_ingest_stream
 from test_ingest import T0, _channel, _video
 
@@ -29,6 +32,23 @@ def test_channel_that_lands_after_its_video(spark, tmp_path):
         **found, "new": (4, "chan", 100), "alone": (2, None, 0)}
 
 
+def test_batches_of_pairs_are_stored(spark, tmp_path, monkeypatch):
+    """What a later step reads of a batch is cut by size, not by the number of state partitions."""
+    videos, channels, table, state = (str(tmp_path / name) for name in ("videos", "channels", "table", "state"))
+    files, append = [], ingest.append_batch
+
+    def counted(batch, *rest):
+        files.append(batch.inputFiles())
+        append(batch, *rest)
+
+    monkeypatch.setattr(ingest, "append_batch", counted)
+    spark.createDataFrame([_video(1, "one")], VIDEO_ITEM_SCHEMA).write.parquet(videos)
+    spark.createDataFrame([_channel(10)], CHANNEL_ITEM_SCHEMA).write.parquet(channels)
+    start_paired_ingest_stream(spark, videos, channels, table, state).awaitTermination()
+    assert files and all(files) and read_stream_table(spark, table).count() == 1
+    assert not any(os.path.exists(local_path(path)) for found in files for path in found)
+
+
 def test_latest_channel_item_of_every_video(spark, tmp_path):
     videos, channels, matches, state = (str(tmp_path / name) for name in ("videos", "channels", "matches", "state"))
     steps = [([_video(1, "early"), _video(2, "alone", channel="UCgone"), _video(3, "early")], []),
