@@ -9,6 +9,8 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import PCA, PCAModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -168,11 +170,15 @@ def test_symmetric_pca_equals_spark_pca(spark, tmp_path):
     assert np.allclose(np.abs(y), np.abs(expected)) and y.shape == (300, 4)
 
 
-def test_calibration_reads_stored_scores(spark, monkeypatch):
-    """The steps of a calibration do not run the forest again."""
+def _frame_rows(spark, n=300):
     text = {"channel_title", "video_title", "video_description", "video_tags", "video_category_id", "country"}
     known = {"video_id": F.col("id").cast("string"), "will_trend": (F.col("id") % 4 == 0).cast("int"), "log_view_count": F.col("id") % 7}
-    rows = spark.range(300).select(*[known.get(c, F.lit("x") if c in text else F.lit(1.0)).alias(c) for c in FEATURE_FRAME_COLUMNS])
+    return spark.range(n).select(*[known.get(c, F.lit("x") if c in text else F.lit(1.0)).alias(c) for c in FEATURE_FRAME_COLUMNS])
+
+
+def test_calibration_reads_stored_scores(spark, monkeypatch):
+    """The steps of a calibration do not run the forest again."""
+    rows = _frame_rows(spark)
     plans, fit = [], M.fit_platt
 
     def watched(scores, column):
@@ -184,6 +190,18 @@ def test_calibration_reads_stored_scores(spark, monkeypatch):
     assert len(plans) == 2 and not any("UDF" in plan for plan in plans)
 
 
+def test_forest_is_unpacked_once_per_core(spark):
+    """More parts than cores do not mean more tasks that score, and change no score."""
+    rows = M.with_model_inputs(_frame_rows(spark))
+    small = RandomForestClassifier(featuresCol="numeric_vec", probabilityCol="forest_prob", rawPredictionCol="forest_raw",
+                                   predictionCol="forest_pred", numTrees=3, seed=1)
+    model = M.CalibratedForest(Pipeline(stages=[*M.forest_stages(), small]).fit(rows), [(-2.0, 1.0), (-3.0, 1.0)])
+    few, many = (M.score_numeric(rows.repartition(parts), model).select("video_id", "numeric_score") for parts in (2, 40))
+    assert few.rdd.getNumPartitions() == 2
+    assert many.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(few.collect()) == sorted(many.collect()) and many.count() == 300
+
+
 def test_signals_fit_reads_patterns_not_videos(spark, monkeypatch):
     stored, store = [], M.materialize
 
